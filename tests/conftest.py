@@ -23,6 +23,15 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small copy of the feed with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows feed next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")

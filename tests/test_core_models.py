@@ -35,3 +35,8 @@ CASES = [
 def test_model_matches_reference_sql(spark, small_dir, name, job, sql):
     rows = assert_matches_sql(job(spark, small_dir), sql, small_dir)
     assert rows > 0
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_model_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)

@@ -35,7 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "touchline",
     The web UI is switched off; use ``explain()`` or an event log for timings.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import facts as fact_ops
-from touchline.operators import metrics
+from touchline.operators import legacy, metrics, quality, reports, seasons, spatial, threat, xg
 from touchline.plans.models import MatchModels
 from touchline.sources.sinks import write_table
 from touchline.sources.tables import read_sources
@@ -127,3 +127,230 @@ def event_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 def enriched_events(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """The fact joined to its match, player and team dimensions, written as a table."""
     return write_table(models(spark, source_dir).enriched_events, "enriched_events", table_root)
+
+
+# --- quality checks and diagnostics -----------------------------------------
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All thirty declared checks with their failure counts."""
+    return quality.quality_report(models(spark, source_dir))
+
+
+def null_key_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged event rows failing a not-null check of the event feed."""
+    return quality.null_key_events(models(spark, source_dir).stage_events)
+
+
+def unique_violations(spark: SparkSession, source_dir: str, model: str = "match_dim",
+                      column: str = "match_id") -> DataFrame:
+    """Repeated values of a model's key column (default: the match dimension's match_id)."""
+    return quality.unique_violations(models(spark, source_dir).model(model), column)
+
+
+def fact_relationship_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose match or acting team is missing from its dimension."""
+    m = models(spark, source_dir)
+    return quality.fact_relationship_violations(m.event_facts, m.match_dim, m.team_dim)
+
+
+def duplicate_event_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-part event keys shared by several event rows."""
+    m = models(spark, source_dir)
+    return quality.duplicate_event_keys(m.stage_events, m.event_facts)
+
+
+def orphan_qualifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Qualifier rows whose event is missing from the event feed."""
+    m = models(spark, source_dir)
+    return quality.orphan_qualifiers(m.sources.event_qualifiers, m.sources.event_main)
+
+
+def unknown_type_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statistic type ids that the type lookup does not name."""
+    m = models(spark, source_dir)
+    return quality.unknown_type_ids(m.sources.satisfied_event_types, m.sources.event_types)
+
+
+def events_without_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches with events but no match dimension row."""
+    m = models(spark, source_dir)
+    return quality.events_without_match(m.stage_events, m.match_dim)
+
+
+def player_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player ids spelt more than one way."""
+    return quality.player_name_conflicts(models(spark, source_dir).player_dim)
+
+
+def match_feed_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches with several match dimension rows."""
+    return quality.match_feed_conflicts(models(spark, source_dir).match_dim)
+
+
+# --- prototype classification and single-match reports ----------------------
+
+def _legacy_lists(m: MatchModels) -> DataFrame:
+    s = m.sources
+    return legacy.legacy_tag_lists(s.event_main, s.event_qualifiers, s.satisfied_event_types,
+                                   s.event_types)
+
+
+def _match_or_first(m: MatchModels, match_id: int | None) -> int | None:
+    return reports.first_match_id(m.sources.event_main) if match_id is None else match_id
+
+
+def legacy_tag_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw events with the prototype's unordered tag lists."""
+    return _legacy_lists(models(spark, source_dir))
+
+
+def event_flags_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prototype rows with the sixteen prototype flags."""
+    return legacy.event_flags_legacy(_legacy_lists(models(spark, source_dir)))
+
+
+def event_flag_sums(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+    """Per event key of one match (default: the first), rows carrying each flag."""
+    m = models(spark, source_dir)
+    return legacy.event_flag_sums(legacy.event_flags_legacy(_legacy_lists(m)), _match_or_first(m, match_id))
+
+
+def match_flag_totals(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+    """The sixteen prototype flag totals of one match (default: the first)."""
+    m = models(spark, source_dir)
+    return legacy.match_flag_totals(legacy.event_flags_legacy(_legacy_lists(m)), _match_or_first(m, match_id))
+
+
+def legacy_flag_totals(spark: SparkSession, source_dir: str, match_id: int | None = None,
+                       table_root: str | None = None) -> DataFrame:
+    """Classify every match, total one match's flags, and replace table ``main_query``."""
+    return write_table(match_flag_totals(spark, source_dir, match_id), "main_query", table_root)
+
+
+def match_events(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+    """All raw events of one match (default: the first)."""
+    m = models(spark, source_dir)
+    return reports.match_events(m.sources.event_main, _match_or_first(m, match_id))
+
+
+def flagged_events(spark: SparkSession, source_dir: str, match_id: int | None = None,
+                   flag: str = "is_pass") -> DataFrame:
+    """Prototype rows of one match carrying one flag (default: passes of the first match)."""
+    m = models(spark, source_dir)
+    return legacy.flagged_events(legacy.event_flags_legacy(_legacy_lists(m)),
+                                 _match_or_first(m, match_id), flag)
+
+
+def excluded_pass_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct keeper-throw, cross and throw-in qualifier rows."""
+    return reports.excluded_pass_tags(models(spark, source_dir).sources.event_qualifiers)
+
+
+def minute_timeline(spark: SparkSession, source_dir: str, match_id: int | None = None,
+                    minute: int | None = None) -> DataFrame:
+    """One minute of one match in clock order (default: the first minute of the first match)."""
+    m = models(spark, source_dir)
+    mid = _match_or_first(m, match_id)
+    t = reports.first_minute(m.sources.event_main, mid) if minute is None else minute
+    return legacy.minute_timeline(_legacy_lists(m), mid, t)
+
+
+def report_passes(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+    """Gross and net passes per team of one match (default: the first)."""
+    m = models(spark, source_dir)
+    return reports.report_passes(m.sources.event_main, m.sources.event_qualifiers,
+                                 _match_or_first(m, match_id))
+
+
+def _event_report(statistic: str):
+    def job(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+        m = models(spark, source_dir)
+        return reports.event_report(m.sources.event_main, _match_or_first(m, match_id), statistic)
+    job.__name__ = f"report_{statistic}"
+    job.__doc__ = f"Per team of one match (default: the first), the {statistic} count."
+    return job
+
+
+def _flag_report(statistic: str):
+    def job(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+        m = models(spark, source_dir)
+        flags = legacy.event_flags_legacy(_legacy_lists(m))
+        return reports.flag_report(flags, _match_or_first(m, match_id), statistic)
+    job.__name__ = f"report_{statistic}"
+    job.__doc__ = f"Per team of one match (default: the first), prototype {statistic} rows."
+    return job
+
+
+report_shots = _event_report("shots")
+report_dribbles = _event_report("dribbles")
+report_tackles = _event_report("tackles")
+report_interceptions = _event_report("interceptions")
+report_offsides = _event_report("offsides")
+report_claims = _event_report("claims")
+report_punches = _event_report("punches")
+report_clearances = _event_report("clearances")
+report_errors = _event_report("errors")
+report_fouls = _flag_report("fouls")
+report_aerials = _flag_report("aerials")
+report_blocks = _flag_report("blocks")
+report_saves = _flag_report("saves")
+report_touches = _flag_report("touches")
+report_possession_loss = _flag_report("possession_loss")
+
+
+# --- seasons, zones, threat and expected goals ------------------------------
+
+def season_team_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season totals per competition and team."""
+    m = models(spark, source_dir)
+    return seasons.season_team_totals(m.team_match_summary, m.match_dim)
+
+
+def season_player_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season totals per competition and player."""
+    m = models(spark, source_dir)
+    return seasons.season_player_totals(m.player_match_summary, m.match_dim)
+
+
+def league_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standings per competition season from final scores."""
+    return seasons.league_table(models(spark, source_dir).match_dim)
+
+
+def zone_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per start zone for each team in each match."""
+    return spatial.zone_heatmap(models(spark, source_dir).event_zones)
+
+
+def zone_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed passes between zones per team."""
+    return spatial.zone_transition_counts(models(spark, source_dir).event_zones)
+
+
+def team_third_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events in each team-relative third per team and match."""
+    return spatial.team_third_shares(models(spark, source_dir).event_zones)
+
+
+def expected_threat_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected threat of the 30 zones."""
+    return threat.expected_threat_grid(spark, models(spark, source_dir).event_zones)
+
+
+def event_threat_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Threat added by each completed pass."""
+    z = models(spark, source_dir).event_zones
+    return threat.event_threat_values(z, threat.expected_threat_grid(spark, z))
+
+
+def score_shot_xg(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Train the shot model on all shots, score each, and persist the scores."""
+    features = xg.shot_features(models(spark, source_dir).event_facts).checkpoint()
+    scored = xg.score_shots(features, xg.fit_xg_model(features))
+    return write_table(scored, "score_shot_xg", table_root)
+
+
+def team_match_xg(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Expected goals per team and match next to shots and goals, persisted."""
+    shots = score_shot_xg(spark, source_dir, table_root)
+    return write_table(xg.team_match_xg(shots), "team_match_xg", table_root)
