@@ -1,9 +1,9 @@
 """Expected threat (xT) of the 30 pitch zones, and the threat each pass adds.
 
-The zone statistics are counted on Spark over all of ``event_zones``: shots,
-goals and moves (passes) by start zone, and completed moves by (start, end)
-zone.  What reaches the driver is therefore bounded by the grid - at most 30
-zone rows and 30 x 30 transition rows, whatever the data size - and the fixed
+The zone statistics are counted on Spark in one aggregation over all of
+``event_zones``: shots, goals, moves (passes) and completed moves by (start
+zone, end zone).  What reaches the driver is therefore bounded by the grid -
+at most 30 x 31 rows, whatever the data size - and the fixed
 point ``xt(z) = s_z g_z + m_z sum_w T(z,w) xt(w)`` is iterated there with
 numpy, from ``xt = 0`` until no value moves by more than the tolerance.
 """
@@ -33,19 +33,18 @@ def zone_ids() -> list[tuple[str, int, int]]:
     return [(f"Z{i}_{j}", i, j) for i in range(1, GRID_X + 1) for j in range(1, GRID_Y + 1)]
 
 
-def zone_statistics(zones: DataFrame) -> DataFrame:
-    """Shots, goals and moves per start zone."""
-    return (zones.groupBy("start_zone_id")
+def zone_flows(zones: DataFrame) -> DataFrame:
+    """One pass over the zones: per (start zone, end zone), shots, goals, moves, completed moves.
+
+    Summing over end zones gives the per-zone counts, so the grid needs a
+    single aggregation whose output is bounded by 30 x 31 rows.
+    """
+    completed = text_is("main_type", "pass") & succeeded("outcome_type") & F.col("end_zone_id").isNotNull()
+    return (zones.groupBy("start_zone_id", "end_zone_id")
                  .agg(F.count_if(text_has("main_type", "shot") | text_is("main_type", "goal")).alias("shots"),
                       F.count_if(text_is("main_type", "goal")).alias("goals"),
-                      F.count_if(text_is("main_type", "pass")).alias("moves")))
-
-
-def zone_transitions(zones: DataFrame) -> DataFrame:
-    """Completed moves per (start zone, end zone)."""
-    moves = zones.where(text_is("main_type", "pass") & succeeded("outcome_type")
-                        & F.col("end_zone_id").isNotNull())
-    return moves.groupBy("start_zone_id", "end_zone_id").agg(F.count(F.lit(1)).alias("n"))
+                      F.count_if(text_is("main_type", "pass")).alias("moves"),
+                      F.count_if(completed).alias("completed")))
 
 
 def solve_threat(shots, goals, moves, transitions, tolerance=TOLERANCE,
@@ -75,15 +74,17 @@ def expected_threat_grid(spark: SparkSession, zones: DataFrame) -> DataFrame:
     index = {z: k for k, (z, _, _) in enumerate(ids)}
     n = len(ids)
     shots, goals, moves = np.zeros(n), np.zeros(n), np.zeros(n)
-    for row in zone_statistics(zones).collect():
-        k = index.get(row["start_zone_id"])
-        if k is not None:
-            shots[k], goals[k], moves[k] = row["shots"], row["goals"], row["moves"]
     transitions = np.zeros((n, n))
-    for row in zone_transitions(zones).collect():
-        a, b = index.get(row["start_zone_id"]), index.get(row["end_zone_id"])
-        if a is not None and b is not None:
-            transitions[a, b] = row["n"]
+    for row in zone_flows(zones).collect():
+        a = index.get(row["start_zone_id"])
+        if a is None:
+            continue
+        shots[a] += row["shots"]
+        goals[a] += row["goals"]
+        moves[a] += row["moves"]
+        b = index.get(row["end_zone_id"])
+        if b is not None:
+            transitions[a, b] += row["completed"]
     xt = solve_threat(shots, goals, moves, transitions)
     rows = [(z, i, j, int(shots[k]), int(moves[k]), float(xt[k]))
             for k, (z, i, j) in enumerate(ids)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import facts as fact_ops
 from touchline.operators import legacy, metrics, quality, reports, seasons, spatial, threat, xg
 from touchline.plans.models import MatchModels
-from touchline.sources.sinks import write_table
+from touchline.sources.sinks import materialise, write_table
 from touchline.sources.tables import read_sources
 
 
@@ -132,8 +132,13 @@ def enriched_events(spark: SparkSession, source_dir: str, table_root: str | None
 # --- quality checks and diagnostics -----------------------------------------
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All thirty declared checks with their failure counts."""
-    return quality.quality_report(models(spark, source_dir))
+    """All thirty declared checks with their failure counts.
+
+    The fact feeds four of the checks, so it is materialised once in the
+    checkpoint folder and every check reads that copy.
+    """
+    m = models(spark, source_dir)
+    return quality.quality_report(MatchModels(m.sources, event_facts=materialise(m.event_facts)))
 
 
 def null_key_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,13 +344,13 @@ def expected_threat_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_threat_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Threat added by each completed pass."""
-    z = models(spark, source_dir).event_zones
+    z = materialise(models(spark, source_dir).event_zones)
     return threat.event_threat_values(z, threat.expected_threat_grid(spark, z))
 
 
 def score_shot_xg(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Train the shot model on all shots, score each, and persist the scores."""
-    features = xg.shot_features(models(spark, source_dir).event_facts).checkpoint()
+    features = materialise(xg.shot_features(models(spark, source_dir).event_facts))
     scored = xg.score_shots(features, xg.fit_xg_model(features))
     return write_table(scored, "score_shot_xg", table_root)
 

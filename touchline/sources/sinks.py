@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.config import join_path, warehouse_root
+from touchline.config import checkpoint_root, join_path, warehouse_root
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -50,3 +50,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     return spark.read.parquet(table_path(spark, name, root))
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one job reads the same intermediate several times.  The copy
+    is a reliable checkpoint, so it survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
