@@ -23,12 +23,20 @@ TABLE_MODELS = ["match_dim", "team_dim", "player_dim", "enriched_events",
 
 
 class MatchModels:
-    """All models of one feed.  Pass ``event_facts`` to reuse a materialised fact."""
+    """All models of one feed.
 
-    def __init__(self, sources: Sources, event_facts: DataFrame | None = None):
+    ``event_facts`` reuses a materialised fact; ``overrides`` replaces any
+    other model (for example dimensions built from a wider feed than the
+    event rows given here).
+    """
+
+    def __init__(self, sources: Sources, event_facts: DataFrame | None = None,
+                 overrides: dict[str, DataFrame] | None = None):
         self.sources = sources
         if event_facts is not None:
             self.__dict__["event_facts"] = event_facts
+        for name, df in (overrides or {}).items():
+            self.__dict__[name] = df
 
     @cached_property
     def stage_events(self) -> DataFrame:
