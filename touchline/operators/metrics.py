@@ -13,8 +13,9 @@ count.  Definitions worth knowing:
   those do not count in ``possessions_total``.
 
 The team summary is computed in one pass over the fact at the grain
-(match, acting team, possessing team, chain); team totals and chain sizes
-are both re-aggregations of that small intermediate, so the fact is read once.
+(match, acting team, possessing team, chain); team totals and chain means
+are both re-aggregations of that small intermediate, in a single aggregate,
+so the fact is computed once.
 """
 
 from __future__ import annotations
@@ -123,12 +124,6 @@ def chain_sizes(facts: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("events_in_chain")))
 
 
-def _chain_sizes_from_grain(grain: DataFrame) -> DataFrame:
-    return (grain.groupBy("match_id", F.col("possessing_team_id").alias("team_id"),
-                          "possession_chain")
-                 .agg(F.sum("fact_rows").alias("events_in_chain")))
-
-
 def _mean_chain_length(sizes: DataFrame) -> DataFrame:
     return (sizes.groupBy(F.col("match_id").alias("c_match_id"), F.col("team_id").alias("c_team_id"))
                  .agg(F.avg("events_in_chain").alias("avg_chain_length")))
@@ -140,15 +135,34 @@ def _with_chain_means(teams: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def team_match_summary(facts: DataFrame) -> DataFrame:
-    """Twenty-seven metrics per (match, acting team)."""
+    """Twenty-seven metrics per (match, acting team).
+
+    Each grain row is counted twice in one aggregation: as its acting team's
+    (the counts) and as its possessing team's (chain sizes).  A team's mean
+    chain length is then its owned fact rows over its owned chains, so team
+    totals and chain means come from one pass over the fact with no join.
+    A NULL match or team has no chain mean, as NULL never equals a chain key.
+    """
     grain = chain_grain(facts)
-    own_chain = (F.col("possessing_team_id") == F.col("team_id")) & F.col("possession_chain").isNotNull()
-    teams = (grain.groupBy("match_id", "team_id")
-                  .agg(F.count_if(own_chain).alias("possessions_total"),
-                       *[F.sum(name).alias(name) for name in _TEAM_COUNTS]))
-    joined = _with_chain_means(teams, _mean_chain_length(_chain_sizes_from_grain(grain)))
-    return joined.select(
-        "match_id", "team_id", "possessions_total", "avg_chain_length", "touches",
+    acting = F.col("role") == F.lit("act")
+    owning = ~acting
+    roles = grain.withColumn("role", F.explode(F.array(F.lit("act"), F.lit("own"))))
+    keyed = roles.withColumn(
+        "key", F.when(acting, F.col("team_id")).otherwise(F.col("possessing_team_id")))
+    own_chain = (acting & (F.col("possessing_team_id") == F.col("team_id"))
+                 & F.col("possession_chain").isNotNull())
+    teams = (keyed.groupBy("match_id", "key")
+                  .agg(F.count_if(acting).alias("_acting_rows"),
+                       F.count_if(own_chain).alias("possessions_total"),
+                       F.sum(F.when(owning, F.col("fact_rows"))).alias("_owned_rows"),
+                       F.count_distinct(F.when(owning, F.col("possession_chain"))).alias("_owned_chains"),
+                       *[F.sum(F.when(acting, F.col(name))).alias(name) for name in _TEAM_COUNTS])
+                  .where(F.col("_acting_rows") > 0))
+    mean = F.when(F.col("match_id").isNotNull() & F.col("key").isNotNull() & (F.col("_owned_chains") > 0),
+                  F.col("_owned_rows").cast("double") / F.col("_owned_chains").cast("double"))
+    return teams.select(
+        F.col("match_id"), F.col("key").alias("team_id"), "possessions_total",
+        mean.alias("avg_chain_length"), "touches",
         safe_ratio(F.col("touches_attacking_half"), F.col("touches")).alias("field_tilt"),
         "final_third_entries", "box_entries", "passes_attempted", "passes_completed",
         safe_ratio(F.col("passes_completed"), F.col("passes_attempted")).alias("pass_accuracy"),

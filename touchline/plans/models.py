@@ -46,18 +46,34 @@ class MatchModels:
     def stage_matches(self) -> DataFrame:
         return staging.stage_matches(self.sources.monthly_matches)
 
+    # The event-side inputs hashed once on the match id.  Every join, window
+    # and aggregate of the fact pipeline has the match id among its keys, so
+    # with spark.sql.requireAllClusterKeysForCoPartition=false these three
+    # shuffles are the only ones the fact and the match summaries need.
+    @cached_property
+    def events_by_match(self) -> DataFrame:
+        return self.stage_events.repartition("match_id")
+
+    @cached_property
+    def qualifiers_by_match(self) -> DataFrame:
+        return self.sources.event_qualifiers.repartition("matchId")
+
+    @cached_property
+    def id_lists_by_match(self) -> DataFrame:
+        return self.sources.satisfied_event_types.repartition("matchId")
+
     @cached_property
     def qualifier_tags(self) -> DataFrame:
-        return tags.qualifier_tags(self.sources.event_qualifiers, self.stage_events)
+        return tags.qualifier_tags(self.qualifiers_by_match, self.events_by_match)
 
     @cached_property
     def satisfied_tags(self) -> DataFrame:
-        return tags.satisfied_tags(self.stage_events, self.sources.satisfied_event_types,
+        return tags.satisfied_tags(self.events_by_match, self.id_lists_by_match,
                                    self.sources.event_types)
 
     @cached_property
     def possession_chains(self) -> DataFrame:
-        return possession.possession_chains(self.stage_events)
+        return possession.possession_chains(self.events_by_match)
 
     @cached_property
     def tagged_rows(self) -> DataFrame:
