@@ -63,3 +63,9 @@ def tags_with_nulls(values: Column) -> Column:
     """
     wrapped = F.sort_array(F.collect_list(F.struct(values.alias("v"))))
     return F.transform(wrapped, lambda s: s.getField("v"))
+
+
+def weighted_tags_with_nulls(values: Column, weights: Column) -> Column:
+    """Aggregate: every value of the group, NULLs included, each repeated by its weight."""
+    pairs = F.sort_array(F.collect_list(F.struct(values.alias("v"), weights.cast("int").alias("w"))))
+    return F.flatten(F.transform(pairs, lambda p: F.array_repeat(p.getField("v"), p.getField("w"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.tags import parse_id_list, tags_with_nulls
+from touchline.functions.tags import parse_id_list, weighted_tags_with_nulls
 from touchline.operators.joins import broadcast_if_small
 from touchline.operators.rules import LEGACY_COLUMNS, LEGACY_FLAGS, flag_columns, legacy_rules
 
@@ -29,27 +29,40 @@ def _prefixed_key(df: DataFrame, prefix: str, *extra: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in ("matchId", "eventId", "teamId")], *extra)
 
 
+def _key_rows(df: DataFrame, prefix: str, *extra: str) -> DataFrame:
+    """Distinct three-part keys (plus ``extra``) with their row count, keys prefixed."""
+    counted = df.groupBy("matchId", "eventId", "teamId", *extra).agg(F.count(F.lit(1)).alias(prefix + "rows"))
+    return _prefixed_key(counted, prefix, *extra, prefix + "rows")
+
+
 def legacy_qualifier_lists(event_qualifiers: DataFrame, event_main: DataFrame) -> DataFrame:
-    """Qualifier types per three-part key; each qualifier repeats once per event row."""
-    e = _prefixed_key(event_main, "e_")
+    """Qualifier types per three-part key; each qualifier repeats once per event row.
+
+    Event rows are counted per key first, so the join pairs each qualifier
+    with one key row and the count repeats the type in the list.
+    """
+    e = _key_rows(event_main, "e_")
     q = event_qualifiers.select("matchId", "eventId", "teamId", "type")
     paired = q.join(e, _key_cond(q, e, "e_"), "left")
     return (paired.groupBy("matchId", "eventId", "teamId")
-                  .agg(tags_with_nulls(F.col("type")).alias("qualifier_type")))
+                  .agg(weighted_tags_with_nulls(F.col("type"), F.coalesce(F.col("e_rows"), F.lit(1)))
+                       .alias("qualifier_type")))
 
 
 def legacy_satisfied_lists(event_main: DataFrame, satisfied_event_types: DataFrame,
                            event_types: DataFrame) -> DataFrame:
     """Statistic names per (three-part key, event type); unknown ids give NULL names."""
-    e = event_main.select("matchId", "eventId", "teamId", "type")
-    s = _prefixed_key(satisfied_event_types, "s_", "satisfiedEventsTypes")
+    e = (event_main.groupBy("matchId", "eventId", "teamId", "type")
+                   .agg(F.count(F.lit(1)).alias("event_rows")))
+    s = _key_rows(satisfied_event_types, "s_", "satisfiedEventsTypes")
     items = (e.join(s, _key_cond(e, s, "s_"), "inner")
               .select("matchId", "eventId", "teamId", "type",
+                      (F.col("event_rows") * F.col("s_rows")).alias("pairs"),
                       F.explode(parse_id_list(F.col("satisfiedEventsTypes"), "{}[]")).alias("type_id")))
     lookup = broadcast_if_small(event_types.select("event_type_id", "event_type"))
     named = items.join(lookup, items["type_id"] == lookup["event_type_id"], "left")
     return (named.groupBy("matchId", "eventId", "teamId", "type")
-                 .agg(tags_with_nulls(F.col("event_type")).alias("satisfied_types")))
+                 .agg(weighted_tags_with_nulls(F.col("event_type"), F.col("pairs")).alias("satisfied_types")))
 
 
 def legacy_tag_lists(event_main: DataFrame, event_qualifiers: DataFrame,
