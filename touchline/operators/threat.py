@@ -103,3 +103,23 @@ def event_threat_values(zones: DataFrame, grid: DataFrame) -> DataFrame:
                  .join(end, F.col("end_zone_id") == end["e_zone"], "left"))
     return out.select("match_id", "event_id", "team_id", "player_id", "start_zone_id",
                       "end_zone_id", (F.col("e_xt") - F.col("s_xt")).alias("xt_added"))
+
+
+def chain_threat(zones: DataFrame, grid: DataFrame) -> DataFrame:
+    """Expected threat each possession chain gained through its own completed passes.
+
+    One row per (match, possessing team, chain) among the zone rows: ``passes``
+    counts the possessing team's completed passes with an end zone, and
+    ``xt_gained`` sums their threat added (0 for a chain without such passes).
+    """
+    start = F.broadcast(grid.select(F.col("zone_id").alias("s_zone"), F.col("xt").alias("s_xt")))
+    end = F.broadcast(grid.select(F.col("zone_id").alias("e_zone"), F.col("xt").alias("e_xt")))
+    completed = (text_is("main_type", "pass") & succeeded("outcome_type")
+                 & F.col("end_zone_id").isNotNull()
+                 & (F.col("team_id") == F.col("possessing_team_id")))
+    rows = (zones.join(start, zones["start_zone_id"] == start["s_zone"], "left")
+                 .join(end, F.col("end_zone_id") == end["e_zone"], "left"))
+    gain = F.when(completed, F.col("e_xt") - F.col("s_xt"))
+    return (rows.groupBy("match_id", F.col("possessing_team_id").alias("team_id"), "possession_chain")
+                .agg(F.count_if(completed).alias("passes"),
+                     F.coalesce(F.sum(gain), F.lit(0.0)).alias("xt_gained")))

@@ -359,3 +359,9 @@ def team_match_xg(spark: SparkSession, source_dir: str, table_root: str | None =
     """Expected goals per team and match next to shots and goals, persisted."""
     shots = score_shot_xg(spark, source_dir, table_root)
     return write_table(xg.team_match_xg(shots), "team_match_xg", table_root)
+
+
+def chain_threat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected threat gained by each possession chain through its completed passes."""
+    z = materialise(models(spark, source_dir).event_zones)
+    return threat.chain_threat(z, threat.expected_threat_grid(spark, z))
