@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_matches_sql
+from sql_check import assert_matches_sql
 from touchline.operators import (dimensions_sql, facts_sql, metrics_sql, possession_sql,
                                  staging_sql, tags_sql, zones_sql)
 from touchline.plans import jobs

@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_matches_sql
+from sql_check import assert_matches_sql
 from touchline.operators import (legacy_sql, quality_sql, reports_sql, seasons_sql, spatial_sql,
                                  threat_sql)
 from touchline.plans import build, build_sql, jobs
