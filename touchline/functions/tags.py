@@ -44,27 +44,6 @@ def parse_id_list(text: str | Column, trim_chars: str = "{}") -> Column:
     return F.transform(kept, lambda s: s.try_cast("bigint"))
 
 
-def sorted_tags(values: Column, split_commas: bool = True) -> Column:
-    """Aggregate: the group's non-NULL texts sorted in binary order.
-
-    Duplicates stay; with ``split_commas`` a text holding a comma becomes
-    several elements, split in place after the sort.  A group of only NULLs
-    gives NULL.
-    """
-    collected = F.array_sort(F.collect_list(values))
-    out = F.flatten(F.transform(collected, lambda s: F.split(s, ","))) if split_commas else collected
-    return F.when(F.size(collected) > 0, out)
-
-
-def tags_with_nulls(values: Column) -> Column:
-    """Aggregate: every value of the group, NULLs included, sorted NULLs first.
-
-    ``collect_list`` drops NULLs, so each value is wrapped in a struct first.
-    """
-    wrapped = F.sort_array(F.collect_list(F.struct(values.alias("v"))))
-    return F.transform(wrapped, lambda s: s.getField("v"))
-
-
 def weighted_tags_with_nulls(values: Column, weights: Column) -> Column:
     """Aggregate: every value of the group, NULLs included, each repeated by its weight."""
     pairs = F.sort_array(F.collect_list(F.struct(values.alias("v"), weights.cast("int").alias("w"))))

@@ -38,9 +38,6 @@ RELATIONSHIP_CHECKS = [
     ("event_facts", "team_id", "team_dim", "team_id"),
 ]
 
-REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint"
-
-
 def not_null_failures(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """One row per column: how many rows hold NULL there (single pass)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
