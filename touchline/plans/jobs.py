@@ -9,6 +9,7 @@ written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import facts as fact_ops
 from touchline.operators import legacy, metrics, quality, reports, seasons, spatial, threat, xg
@@ -194,10 +195,19 @@ def match_feed_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- prototype classification and single-match reports ----------------------
 
-def _legacy_lists(m: MatchModels) -> DataFrame:
+def _legacy_lists(m: MatchModels, match_id: int | None = None) -> DataFrame:
+    """Prototype rows of every match, or only of ``match_id``.
+
+    Every prototype join is keyed on the match id, so restricting the three
+    event-side inputs to one match gives exactly that match's rows while the
+    filter reaches each Parquet scan.
+    """
     s = m.sources
-    return legacy.legacy_tag_lists(s.event_main, s.event_qualifiers, s.satisfied_event_types,
-                                   s.event_types)
+    events, quals, lists = s.event_main, s.event_qualifiers, s.satisfied_event_types
+    if match_id is not None:
+        only = F.col("matchId") == F.lit(match_id)
+        events, quals, lists = events.where(only), quals.where(only), lists.where(only)
+    return legacy.legacy_tag_lists(events, quals, lists, s.event_types)
 
 
 def _match_or_first(m: MatchModels, match_id: int | None) -> int | None:
@@ -217,19 +227,24 @@ def event_flags_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_flag_sums(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
     """Per event key of one match (default: the first), rows carrying each flag."""
     m = models(spark, source_dir)
-    return legacy.event_flag_sums(legacy.event_flags_legacy(_legacy_lists(m)), _match_or_first(m, match_id))
+    mid = _match_or_first(m, match_id)
+    return legacy.event_flag_sums(legacy.event_flags_legacy(_legacy_lists(m, mid)), mid)
 
 
 def match_flag_totals(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
     """The sixteen prototype flag totals of one match (default: the first)."""
     m = models(spark, source_dir)
-    return legacy.match_flag_totals(legacy.event_flags_legacy(_legacy_lists(m)), _match_or_first(m, match_id))
+    mid = _match_or_first(m, match_id)
+    return legacy.match_flag_totals(legacy.event_flags_legacy(_legacy_lists(m, mid)), mid)
 
 
 def legacy_flag_totals(spark: SparkSession, source_dir: str, match_id: int | None = None,
                        table_root: str | None = None) -> DataFrame:
     """Classify every match, total one match's flags, and replace table ``main_query``."""
-    return write_table(match_flag_totals(spark, source_dir, match_id), "main_query", table_root)
+    m = models(spark, source_dir)
+    totals = legacy.match_flag_totals(legacy.event_flags_legacy(_legacy_lists(m)),
+                                      _match_or_first(m, match_id))
+    return write_table(totals, "main_query", table_root)
 
 
 def match_events(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
@@ -242,8 +257,8 @@ def flagged_events(spark: SparkSession, source_dir: str, match_id: int | None =
                    flag: str = "is_pass") -> DataFrame:
     """Prototype rows of one match carrying one flag (default: passes of the first match)."""
     m = models(spark, source_dir)
-    return legacy.flagged_events(legacy.event_flags_legacy(_legacy_lists(m)),
-                                 _match_or_first(m, match_id), flag)
+    mid = _match_or_first(m, match_id)
+    return legacy.flagged_events(legacy.event_flags_legacy(_legacy_lists(m, mid)), mid, flag)
 
 
 def excluded_pass_tags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,7 +272,7 @@ def minute_timeline(spark: SparkSession, source_dir: str, match_id: int | None =
     m = models(spark, source_dir)
     mid = _match_or_first(m, match_id)
     t = reports.first_minute(m.sources.event_main, mid) if minute is None else minute
-    return legacy.minute_timeline(_legacy_lists(m), mid, t)
+    return legacy.minute_timeline(_legacy_lists(m, mid), mid, t)
 
 
 def report_passes(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
@@ -279,8 +294,8 @@ def _event_report(statistic: str):
 def _flag_report(statistic: str):
     def job(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
         m = models(spark, source_dir)
-        flags = legacy.event_flags_legacy(_legacy_lists(m))
-        return reports.flag_report(flags, _match_or_first(m, match_id), statistic)
+        mid = _match_or_first(m, match_id)
+        return reports.flag_report(legacy.event_flags_legacy(_legacy_lists(m, mid)), mid, statistic)
     job.__name__ = f"report_{statistic}"
     job.__doc__ = f"Per team of one match (default: the first), prototype {statistic} rows."
     return job
