@@ -135,11 +135,16 @@ def enriched_events(spark: SparkSession, source_dir: str, table_root: str | None
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All thirty declared checks with their failure counts.
 
-    The fact feeds four of the checks, so it is materialised once in the
-    checkpoint folder and every check reads that copy.
+    The two tag lists and the fact each feed several checks (and the tag
+    lists feed the fact), so each is materialised once in the checkpoint
+    folder and every check reads that copy.
     """
     m = models(spark, source_dir)
-    return quality.quality_report(MatchModels(m.sources, event_facts=materialise(m.event_facts)))
+    tags = {"qualifier_tags": materialise(m.qualifier_tags),
+            "satisfied_tags": materialise(m.satisfied_tags)}
+    tagged = MatchModels(m.sources, overrides=tags)
+    return quality.quality_report(
+        MatchModels(m.sources, event_facts=materialise(tagged.event_facts), overrides=tags))
 
 
 def null_key_events(spark: SparkSession, source_dir: str) -> DataFrame:
