@@ -8,7 +8,6 @@ a chain of operators instead of re-shuffling on each wider key.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,12 +88,3 @@ def join_path(root: str, *parts: str) -> str:
     for part in parts:
         out = out + "/" + part.strip("/")
     return out
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

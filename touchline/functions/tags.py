@@ -36,12 +36,13 @@ def parse_id_list(text: str | Column, trim_chars: str = "{}") -> Column:
     Leading and trailing ``trim_chars`` are removed, the rest is split at
     commas and empty items are dropped before the cast, so ``{}`` gives an
     empty array and NULL text a NULL array.  An item that is not a number
-    becomes a NULL id rather than failing the job.
+    becomes a NULL id rather than failing the job.  Items may be quoted and
+    have spaces around them, as in ``["1", "2"]``.
     """
     col = F.col(text) if isinstance(text, str) else text
     items = F.split(F.btrim(col, F.lit(trim_chars)), ",")
     kept = F.filter(items, lambda s: s != F.lit(""))
-    return F.transform(kept, lambda s: s.try_cast("bigint"))
+    return F.transform(kept, lambda s: F.btrim(s, F.lit(' "')).try_cast("bigint"))
 
 
 def weighted_tags_with_nulls(values: Column, weights: Column) -> Column:

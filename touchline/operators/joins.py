@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Row bound under which a lookup table is broadcast.  The statistic-type and
@@ -17,14 +17,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS)
     Beyond the bound the plain DataFrame is returned and Spark chooses a
     shuffle join (or a runtime broadcast under adaptive execution).
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def key_equal(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Conjunction of ``left[a] == right[b]``; NULL never matches."""
-    cond = None
-    for a, b in pairs:
-        test = left[a] == right[b]
-        cond = test if cond is None else (cond & test)
-    return cond
+    return F.broadcast(df) if df.count() <= max_rows else df

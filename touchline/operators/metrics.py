@@ -124,16 +124,6 @@ def chain_sizes(facts: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("events_in_chain")))
 
 
-def _mean_chain_length(sizes: DataFrame) -> DataFrame:
-    return (sizes.groupBy(F.col("match_id").alias("c_match_id"), F.col("team_id").alias("c_team_id"))
-                 .agg(F.avg("events_in_chain").alias("avg_chain_length")))
-
-
-def _with_chain_means(teams: DataFrame, means: DataFrame) -> DataFrame:
-    cond = (teams["match_id"] == means["c_match_id"]) & (teams["team_id"] == means["c_team_id"])
-    return teams.join(means, cond, "left")
-
-
 def team_match_summary(facts: DataFrame) -> DataFrame:
     """Twenty-seven metrics per (match, acting team).
 
@@ -173,16 +163,6 @@ def team_match_summary(facts: DataFrame) -> DataFrame:
         "errors")
 
 
-def possession_summary(facts: DataFrame) -> DataFrame:
-    """Possessions and mean chain length per (match, acting team)."""
-    sizes = chain_sizes(facts)
-    own_chain = F.when(F.col("possessing_team_id") == F.col("team_id"), F.col("possession_chain"))
-    teams = (facts.groupBy("match_id", "team_id")
-                  .agg(F.count_distinct(own_chain).alias("possessions_total")))
-    return (_with_chain_means(teams, _mean_chain_length(sizes))
-            .select("match_id", "team_id", "possessions_total", "avg_chain_length"))
-
-
 def player_match_summary(facts: DataFrame) -> DataFrame:
     """Twenty metrics per (match, team, player); team-level rows form a NULL player."""
     tests = _row_tests()

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.text import text_is
 from touchline.functions.tags import parse_id_list
 from touchline.operators.facts import FACT_COLUMNS_ORDER
 from touchline.operators.joins import broadcast_if_small
@@ -181,3 +182,27 @@ def match_feed_conflicts(match_dim: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct("home_score", "away_score")).alias("score_pairs"),
                  F.count_distinct(F.struct("competition_name", "season_name")).alias("season_pairs"))
             .where(F.col("dim_rows") > 1))
+
+
+def score_reconciliation(events: DataFrame, match_dim: DataFrame) -> DataFrame:
+    """Each listed final score next to the goals of the event feed.
+
+    ``events`` are staged events; rows with equal ``id`` are copies of one event, and an own goal
+    counts for the acting team.  Goals are NULL for a match without events.
+    """
+    scores = (match_dim.where("home_score IS NOT NULL AND away_score IS NOT NULL")
+              .select("match_id", "home_team_id", "away_team_id", "home_score", "away_score").distinct())
+    goal = F.when(text_is("type", "goal"), F.col("id"))
+    scored = (events.where("match_id IS NOT NULL").groupBy("match_id", "team_id").agg(F.count_distinct(goal).alias("goals"))
+              .groupBy("match_id").agg(F.collect_list(F.struct("team_id", "goals")).alias("teams"))
+              .withColumnRenamed("match_id", "_match_id"))
+
+    def goals_of(team: str):
+        own = F.filter("teams", lambda t: t["team_id"] == F.col(team))
+        return F.when(F.col("teams").isNotNull(), F.coalesce(F.get(own, F.lit(0))["goals"], F.lit(0)))
+
+    return (scores.join(scored, F.col("match_id") == F.col("_match_id"), "left")
+                  .withColumn("event_home_goals", goals_of("home_team_id")).withColumn("event_away_goals", goals_of("away_team_id"))
+                  .withColumn("agrees", (F.col("event_home_goals") == F.col("home_score"))
+                              & (F.col("event_away_goals") == F.col("away_score")))
+                  .drop("teams", "_match_id"))

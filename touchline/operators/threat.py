@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from touchline.functions.pitch import GRID_X, GRID_Y
+from touchline.functions.pitch import GRID_X, GRID_Y, clamp, pitch_bin, zone_label
 from touchline.functions.text import succeeded, text_has, text_is
 from touchline.operators.spatial import completed_passes
 
@@ -105,20 +105,27 @@ def event_threat_values(zones: DataFrame, grid: DataFrame) -> DataFrame:
                       "end_zone_id", (F.col("e_xt") - F.col("s_xt")).alias("xt_added"))
 
 
-def chain_threat(zones: DataFrame, grid: DataFrame) -> DataFrame:
+def chain_threat(chains: DataFrame, grid: DataFrame) -> DataFrame:
     """Expected threat each possession chain gained through its own completed passes.
 
-    One row per (match, possessing team, chain) among the zone rows: ``passes``
-    counts the possessing team's completed passes with an end zone, and
-    ``xt_gained`` sums their threat added (0 for a chain without such passes).
+    ``chains`` are ``possession_chains`` rows; rows with equal ``id`` are copies of one
+    event, which counts once, in the first of their chains.  One row per (match, possessing
+    team, chain): ``passes`` counts the possessing team's completed passes with an end
+    point, and ``xt_gained`` sums their threat added (0 for a chain without such passes).
     """
     start = F.broadcast(grid.select(F.col("zone_id").alias("s_zone"), F.col("xt").alias("s_xt")))
     end = F.broadcast(grid.select(F.col("zone_id").alias("e_zone"), F.col("xt").alias("e_xt")))
-    completed = (text_is("main_type", "pass") & succeeded("outcome_type")
-                 & F.col("end_zone_id").isNotNull()
-                 & (F.col("team_id") == F.col("possessing_team_id")))
-    rows = (zones.join(start, zones["start_zone_id"] == start["s_zone"], "left")
-                 .join(end, F.col("end_zone_id") == end["e_zone"], "left"))
+    event = F.struct("possession_chain", "possessing_team_id", "team_id", "type", "outcome_type", "x", "y", "end_x", "end_y")
+    events = chains.groupBy("match_id", "id").agg(F.min(event).alias("event")).select("match_id", "event.*")
+
+    def zone(x: str, y: str):
+        return zone_label(pitch_bin(clamp(x), GRID_X), pitch_bin(clamp(y), GRID_Y))
+
+    completed = (text_is("type", "pass") & succeeded("outcome_type") & F.col("end_x").isNotNull()
+                 & F.col("end_y").isNotNull() & (F.col("team_id") == F.col("possessing_team_id")))
+    rows = (events.withColumn("from_zone", zone("x", "y")).withColumn("to_zone", zone("end_x", "end_y"))
+                  .join(start, F.col("from_zone") == F.col("s_zone"), "left")
+                  .join(end, F.col("to_zone") == F.col("e_zone"), "left"))
     gain = F.when(completed, F.col("e_xt") - F.col("s_xt"))
     return (rows.groupBy("match_id", F.col("possessing_team_id").alias("team_id"), "possession_chain")
                 .agg(F.count_if(completed).alias("passes"),

@@ -63,7 +63,9 @@ FEATURES = ["f_distance", "f_angle", "f_missing_position"] + [f"f_{q}" for q in
 
 
 def fit_xg_model(features: DataFrame):
-    """Fit the logistic model on all shots; returns a fitted pipeline."""
+    """Fit the logistic model on all shots; returns a fitted pipeline, or None without shots."""
+    if features.isEmpty():
+        return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
                             elasticNetParam=0.0, maxIter=500, tol=1e-10, standardization=True)
@@ -72,7 +74,9 @@ def fit_xg_model(features: DataFrame):
 
 
 def score_shots(features: DataFrame, model) -> DataFrame:
-    """Apply a fitted model: (shot key, is_goal, xg)."""
+    """Apply a fitted model: (shot key, is_goal, xg).  Without a model there are no shots to score."""
+    if model is None:
+        return features.select(*SHOT_KEY, "is_goal", F.lit(0.0).alias("xg"))
     scored = model.transform(features)
     xg = vector_to_array(F.col("probability")).getItem(1)
     return scored.select(*SHOT_KEY, "is_goal", F.least(F.greatest(xg, F.lit(0.0)), F.lit(1.0)).alias("xg"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import facts as fact_ops
-from touchline.operators import legacy, metrics, quality, reports, seasons, spatial, threat, xg
+from touchline.operators import legacy, metrics, network, quality, reports, seasons, spatial, threat, xg
 from touchline.plans.models import MatchModels
 from touchline.sources.sinks import materialise, write_table
 from touchline.sources.tables import read_sources
@@ -85,7 +85,8 @@ def chain_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def possession_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Possessions and mean chain length per team and match."""
-    return metrics.possession_summary(models(spark, source_dir).event_facts)
+    return models(spark, source_dir).team_match_summary.select(
+        "match_id", "team_id", "possessions_total", "avg_chain_length")
 
 
 def chain_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,10 +246,13 @@ def match_flag_totals(spark: SparkSession, source_dir: str, match_id: int | None
 
 def legacy_flag_totals(spark: SparkSession, source_dir: str, match_id: int | None = None,
                        table_root: str | None = None) -> DataFrame:
-    """Classify every match, total one match's flags, and replace table ``main_query``."""
+    """Classify every match, total one match's flags, and replace table ``main_query``.
+
+    The classification of all matches is kept as table ``event_flags_legacy``.
+    """
     m = models(spark, source_dir)
-    totals = legacy.match_flag_totals(legacy.event_flags_legacy(_legacy_lists(m)),
-                                      _match_or_first(m, match_id))
+    flags = write_table(legacy.event_flags_legacy(_legacy_lists(m)), "event_flags_legacy", table_root)
+    totals = legacy.match_flag_totals(flags, _match_or_first(m, match_id))
     return write_table(totals, "main_query", table_root)
 
 
@@ -383,5 +387,21 @@ def team_match_xg(spark: SparkSession, source_dir: str, table_root: str | None =
 
 def chain_threat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected threat gained by each possession chain through its completed passes."""
-    z = materialise(models(spark, source_dir).event_zones)
-    return threat.chain_threat(z, threat.expected_threat_grid(spark, z))
+    m = models(spark, source_dir)
+    return threat.chain_threat(m.possession_chains, threat.expected_threat_grid(spark, m.event_zones))
+
+
+def pass_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed passes from each player to each team-mate, per match."""
+    return network.pass_network(models(spark, source_dir).possession_chains)
+
+
+def player_season_xg(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Expected and actual goals per competition season and player."""
+    return seasons.player_season_xg(score_shot_xg(spark, source_dir, table_root), models(spark, source_dir).match_dim)
+
+
+def score_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed final scores next to the goals of the event feed."""
+    m = models(spark, source_dir)
+    return quality.score_reconciliation(m.stage_events, m.match_dim)
