@@ -137,8 +137,8 @@ class WordModel:
         edges = np.searchsorted(parts, np.arange((1 << self.bits) + 1))
         for part in np.unique(parts):
             own = slice(edges[part], edges[part + 1])
-            values = self.array(f"{name}-{part}")
-            if len(values):
+            if (places[own] >= 0).any():
+                values = self.array(f"{name}-{part}")
                 found[own] = np.where(places[own] >= 0, values[np.maximum(places[own], 0)], 0)
         return found
 
