@@ -89,14 +89,16 @@ def train_scorer(labelled: DataFrame, settings: ScorerSettings) -> np.ndarray:
                 error = label - 1 / (1 + np.exp(-np.clip(weights[used] @ values + weights[-1], -30, 30)))
                 weights[used] += settings.rate / (1 + epoch) * error * values
                 weights[-1] += settings.rate / (1 + epoch) * error * 0.1
-        if rows:
-            yield pd.DataFrame({"rows": [len(rows)], "weights": [weights]})
-
-    parts = (labelled.select("text", "label").repartition(settings.parts, F.xxhash64("text"))
-             .mapInPandas(train, "rows long, weights array<double>").toPandas())
-    if parts.empty:
-        return np.zeros(width + 1)
-    return np.average(np.stack(parts["weights"]), axis=0, weights=parts["rows"])
+        used = np.flatnonzero(weights)
+        yield pd.DataFrame({"place": np.append(used, -1), "total": np.append(weights[used] * len(rows), len(rows))})
+
+    # One row for each weight comes to the driver, however many parts there are.
+    sums = (labelled.select("text", "label").repartition(settings.parts, F.xxhash64("text"))
+            .mapInPandas(train, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+            .toPandas().set_index("place")["total"])
+    weights, used = np.zeros(width + 1), sums.index[sums.index >= 0]
+    weights[used] = sums[used] / max(sums.get(-1, 0), 1)
+    return weights
 
 
 def score_quality(docs: DataFrame, settings: ScorerSettings = ScorerSettings()) -> DataFrame:
