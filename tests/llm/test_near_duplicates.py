@@ -3,7 +3,7 @@
 import random
 
 from touchline.llm.components import connected_components
-from touchline.llm.near_duplicates import NearDuplicateSettings, near_duplicates
+from touchline.llm.near_duplicates import NearDuplicateSettings, near_duplicates, pairs_between_groups
 from touchline.llm.words import shingle_set
 
 
@@ -47,3 +47,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {tuple(row) for row in found} == {(n, 0) for n in range(41)} | {(n, 100) for n in range(100, 140)}
     assert len(found) == 81
+
+
+def test_members_that_no_hub_joins_are_compared_with_each_other(spark):
+    """One key holds eight documents, of which the first three form a group."""
+    entries = spark.createDataFrame([(n, 100, 1, 8) for n in range(8)], "doc_id long, n_shingles long, key long, members long")
+    groups = spark.createDataFrame([(n, 0 if n < 3 else n) for n in range(8)], "doc_id long, group long")
+    found = {tuple(row) for row in pairs_between_groups(entries, groups, NearDuplicateSettings()).collect()}
+    assert found == {(a, b) for b in range(3, 8) for a in range(b)}

@@ -6,10 +6,12 @@ a pair with one group of each collection, so `2 * groups` hash groups serve
 the number of tables.  Documents that share a key are only candidates: a link is
 confirmed on the full shingle sets.
 
-Within one key, members are compared with two of their number, not with each
-other: with the member whose keys most documents share, which lies in the middle
-of its near copies, and with a member picked by a hash of the key.  The work is
-thus linear in the size of a group of copies.
+Within one key, members are first compared with two of their number, not with
+each other: with the member whose keys most documents share, which lies in the
+middle of its near copies, and with a member picked by a hash of the key.  That
+joins nearly every group of copies at a cost linear in its size.  Members that
+still lie in different groups are then compared with each other, so every
+candidate pair is either compared or already in one group.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import join_path
@@ -28,6 +30,9 @@ from touchline.llm.components import connected_components
 from touchline.llm.words import mix, shingle_set
 from touchline.sources.sinks import materialise
 
+#: Members of one key that a task compares with all others of the key.
+BLOCK_MEMBERS = 1000
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -77,28 +82,53 @@ def sketch_documents(docs: DataFrame, settings: NearDuplicateSettings) -> DataFr
         sketch, "doc_id long, n_shingles long, same binary, hash_groups array<long>")
 
 
-def candidate_pairs(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs `a < b` of `doc_id` that share a table key and whose set sizes allow a link."""
+def table_entries(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """`doc_id`, `n_shingles`, `key` and its number of `members`, for each table key that several documents share."""
     n = settings.groups
     keys = F.expr(f"""flatten(transform(sequence(0, {n - 1}), i -> transform(sequence({n}, {2 * n - 1}),
                       j -> xxhash64(hash_groups[i], hash_groups[j]))))""")
     entries = sketches.select("doc_id", "n_shingles", F.explode(keys).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    entries = materialise(entries.join(shared, "key"))
+    return materialise(entries.join(shared, "key"))
+
+
+def _sizes_allow(left: str, right: str, settings: NearDuplicateSettings) -> Column:
+    """Whether sets of these two sizes can be similar enough."""
+    return F.least(left, right) * 100 >= F.greatest(left, right) * settings.percent
+
+
+def pairs_with_hubs(entries: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs `a < b` of each key's members with two of them."""
     central = entries.groupBy("doc_id").agg(F.sum("members").alias("shared_by"))
     member = F.struct("doc_id", "n_shingles")
     hubs = entries.join(central, "doc_id").groupBy("key").agg(
         F.max_by(member, F.struct("shared_by", -F.col("doc_id"))).alias("centre"),
         F.min_by(member, F.xxhash64("key", "doc_id")).alias("any"))
     hubs = hubs.select("key", F.explode(F.array_distinct(F.array("centre", "any"))).alias("hub"))
-    small = F.least("n_shingles", "hub.n_shingles")
-    large = F.greatest("n_shingles", "hub.n_shingles")
     return (entries.join(hubs, "key")
-            .where((F.col("doc_id") != F.col("hub.doc_id")) & (small * 100 >= large * settings.percent))
+            .where((F.col("doc_id") != F.col("hub.doc_id")) & _sizes_allow("n_shingles", "hub.n_shingles", settings))
             .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
             .distinct())
 
 
+def pairs_between_groups(entries: DataFrame, groups: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs `a < b` that share a key but not a group, `groups` being `doc_id` and `group`.
+
+    The members of a key are dealt over blocks, so a key of many members is
+    compared in many tasks.
+    """
+    placed = entries.join(groups, "doc_id")
+    split = (placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least < most").select("key"))
+    placed = materialise(placed.join(split, "key").withColumn("blocks", F.ceil(F.col("members") / BLOCK_MEMBERS)))
+    left = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("l")
+    right = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("r")
+    return (left.join(right, ["key", "block"])
+            .where((F.col("l.group") < F.col("r.group")) & _sizes_allow("l.n_shingles", "r.n_shingles", settings))
+            .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+            .distinct())
+
+
 def confirm_links(docs: DataFrame, pairs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -124,6 +154,12 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, settings: NearDuplicateSett
     return sides.mapInPandas(compare, "a long, b long")
 
 
+def _relabel(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """`groups` with each `group` replaced by the component that it belongs to, if any."""
+    return (groups.join(components, groups["group"] == components["node"], "left")
+            .select("same", "doc_id", F.coalesce("component", "group").alias("group")))
+
+
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` of each document.
 
@@ -138,10 +174,18 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     classes = sketches.where("same IS NOT NULL").groupBy("same").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "hash_groups"), "doc_id").alias("first"))
     classes = materialise(classes.select("same", "first.*"))
-    pairs = materialise(candidate_pairs(classes, settings))
-    found = connected_components(confirm_links(docs, pairs, settings))
-    labels = (classes.join(found, classes["doc_id"] == found["node"], "left")
-              .select("same", F.coalesce("component", "doc_id").alias("component_id")))
+    entries = table_entries(classes, settings)
+    met = materialise(pairs_with_hubs(entries, settings))
+    groups = materialise(_relabel(classes.select("same", "doc_id", F.col("doc_id").alias("group")),
+                                  connected_components(confirm_links(docs, met, settings))))
+    unmet = materialise(pairs_between_groups(entries, groups.select("doc_id", "group"), settings)
+                        .join(met, ["a", "b"], "left_anti"))
+    group_of = groups.select("doc_id", "group")
+    bridges = (confirm_links(docs, unmet, settings)
+               .join(group_of.toDF("a", "group_a"), "a").join(group_of.toDF("b", "group_b"), "b")
+               .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    labels = (_relabel(groups, connected_components(bridges))
+              .select("same", F.col("group").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "same").join(labels, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
