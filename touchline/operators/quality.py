@@ -72,8 +72,10 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
 
 def relationship_failures(child: DataFrame, table: str, column: str, parent: DataFrame,
                           parent_column: str) -> DataFrame:
-    return (orphan_rows(child, column, parent, parent_column)
-            .agg(F.count(F.lit(1)).alias("failures"))
+    """Number of orphan rows; rows are counted per key first, so a key of many rows joins as one."""
+    keys = child.groupBy(column).agg(F.count(F.lit(1)).alias("child_rows"))
+    return (orphan_rows(keys, column, parent, parent_column)
+            .agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                     F.lit("relationships").alias("check_name"), "failures"))
 
@@ -104,11 +106,18 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
 
 def fact_relationship_violations(facts: DataFrame, match_dim: DataFrame,
                                  team_dim: DataFrame) -> DataFrame:
-    """Fact rows whose match or acting team is missing from its dimension."""
-    bad_match = orphan_rows(facts, "match_id", match_dim, "match_id")
-    bad_team = orphan_rows(facts, "team_id", team_dim, "team_id")
-    return (bad_match.select(F.lit("match_id").alias("check_name"), *FACT_COLUMNS_ORDER)
-            .unionByName(bad_team.select(F.lit("team_id").alias("check_name"), *FACT_COLUMNS_ORDER)))
+    """Fact rows whose match or acting team is missing from its dimension.
+
+    Both checks are made in one pass over the fact; a row that fails both is returned for each.
+    """
+    matches = match_dim.select(F.col("match_id").alias("_known_match")).distinct()
+    teams = broadcast_if_small(team_dim.select(F.col("team_id").alias("_known_team")).distinct())
+    marked = (facts.join(matches, F.col("match_id") == F.col("_known_match"), "left")
+                   .join(teams, F.col("team_id") == F.col("_known_team"), "left"))
+    failed = F.array_compact(F.array(
+        F.when(F.col("match_id").isNotNull() & F.col("_known_match").isNull(), F.lit("match_id")),
+        F.when(F.col("team_id").isNotNull() & F.col("_known_team").isNull(), F.lit("team_id"))))
+    return marked.select(F.explode(failed).alias("check_name"), *FACT_COLUMNS_ORDER)
 
 
 def duplicate_event_keys(staged_events: DataFrame, facts: DataFrame) -> DataFrame:

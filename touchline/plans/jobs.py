@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.config import scratch_folder
 from touchline.operators import facts as fact_ops
 from touchline.operators import legacy, metrics, network, quality, reports, seasons, spatial, threat, xg
 from touchline.plans.models import MatchModels
@@ -137,15 +138,14 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All thirty declared checks with their failure counts.
 
     The two tag lists and the fact each feed several checks (and the tag
-    lists feed the fact), so each is materialised once in the checkpoint
-    folder and every check reads that copy.
+    lists feed the fact), so each is written once as a table in the checkpoint
+    folder, of which every check reads only its columns.
     """
     m = models(spark, source_dir)
-    tags = {"qualifier_tags": materialise(m.qualifier_tags),
-            "satisfied_tags": materialise(m.satisfied_tags)}
-    tagged = MatchModels(m.sources, overrides=tags)
-    return quality.quality_report(
-        MatchModels(m.sources, event_facts=materialise(tagged.event_facts), overrides=tags))
+    folder = scratch_folder(spark, "quality")
+    tags = {name: write_table(m.model(name), name, folder) for name in ("qualifier_tags", "satisfied_tags")}
+    fact = write_table(MatchModels(m.sources, overrides=tags).event_facts, "event_facts", folder)
+    return quality.quality_report(MatchModels(m.sources, event_facts=fact, overrides=tags))
 
 
 def null_key_events(spark: SparkSession, source_dir: str) -> DataFrame:
