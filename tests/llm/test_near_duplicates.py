@@ -3,7 +3,8 @@
 import random
 
 from touchline.llm.components import connected_components
-from touchline.llm.near_duplicates import NearDuplicateSettings, near_duplicates, pairs_between_groups
+from touchline.llm.near_duplicates import (PARITY_LONGS, NearDuplicateSettings, near_duplicates,
+                                           pairs_between_groups, possible_links, sketch_documents)
 from touchline.llm.words import shingle_set
 
 
@@ -53,5 +54,22 @@ def test_members_that_no_hub_joins_are_compared_with_each_other(spark):
     """One key holds eight documents, of which the first three form a group."""
     entries = spark.createDataFrame([(n, 100, 1, 8) for n in range(8)], "doc_id long, n_shingles long, key long, members long")
     groups = spark.createDataFrame([(n, 0 if n < 3 else n) for n in range(8)], "doc_id long, group long")
-    found = {tuple(row) for row in pairs_between_groups(entries, groups, NearDuplicateSettings()).collect()}
+    sketches = spark.createDataFrame([(n, [0] * PARITY_LONGS) for n in range(8)], "doc_id long, parity array<long>")
+    found = {tuple(row) for row in
+             pairs_between_groups(entries, groups, sketches, NearDuplicateSettings()).collect()}
     assert found == {(a, b) for b in range(3, 8) for a in range(b)}
+
+
+def test_possible_links_hold_every_link_and_few_others(spark):
+    """Texts that differ from the first in ever more words; a link is never ruled out."""
+    choose = random.Random(9)
+    base = [f"w{number}" for number in range(400)]
+    texts = [" ".join(word if choose.random() > 0.001 * copy else f"x{copy}" for word in base) for copy in range(120)]
+    sets = [_plain_shingles(text) for text in texts]
+    linked = {copy for copy in range(1, 120) if 100 * len(sets[0] & sets[copy]) >= 80 * len(sets[0] | sets[copy])}
+    settings = NearDuplicateSettings()
+    sketches = sketch_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), settings)
+    pairs = spark.createDataFrame([(0, copy) for copy in range(1, 120)], "a long, b long")
+    possible = {row["b"] for row in possible_links(pairs, sketches, settings).collect()}
+    assert linked <= possible
+    assert len(possible - linked) < 10 < len(linked)

@@ -12,13 +12,21 @@ middle of its near copies, and with a member picked by a hash of the key.  That
 joins nearly every group of copies at a cost linear in its size.  Members that
 still lie in different groups are then compared with each other, so every
 candidate pair is either compared or already in one group.
+
+Before the full sets are fetched, a bound on their difference rules out most
+candidates: of each bit of `parity`, a document says whether an odd number of its
+shingles fall on it.  Shared shingles cancel out, so two sets differ by at least as
+many shingles as their bits differ.  The bound never rules out a link; beyond about
+3,000 shingles it rules out little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -33,6 +41,9 @@ from touchline.sources.sinks import materialise
 #: Members of one key that a task compares with all others of the key.
 BLOCK_MEMBERS = 1000
 
+#: 64-bit numbers that hold the parity bits of a document.
+PARITY_LONGS = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -63,8 +74,15 @@ def _hash_groups(shingles: np.ndarray, settings: NearDuplicateSettings) -> np.nd
     return key.view(np.int64)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bits, whether an odd number of shingles fall on it."""
+    bits = 64 * PARITY_LONGS
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
+
+
 def sketch_documents(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """`doc_id`, `n_shingles`, `same` (equal for equal sets) and `hash_groups` of each text."""
+    """`doc_id`, `n_shingles`, `same` (equal for equal sets), `hash_groups` and `parity` of each text."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,13 +91,13 @@ def sketch_documents(docs: DataFrame, settings: NearDuplicateSettings) -> DataFr
                 shingles = shingle_set(text, settings.shingle_words)
                 if len(shingles):
                     rows.append((doc_id, len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
-                                 _hash_groups(shingles, settings)))
+                                 _hash_groups(shingles, settings), _parity(shingles)))
                 else:
-                    rows.append((doc_id, 0, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "hash_groups"])
+                    rows.append((doc_id, 0, None, None, None))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "hash_groups", "parity"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, n_shingles long, same binary, hash_groups array<long>")
+        sketch, "doc_id long, n_shingles long, same binary, hash_groups array<long>, parity array<long>")
 
 
 def table_entries(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -97,6 +115,14 @@ def _sizes_allow(left: str, right: str, settings: NearDuplicateSettings) -> Colu
     return F.least(left, right) * 100 >= F.greatest(left, right) * settings.percent
 
 
+def _difference_allows(left: str, right: str, settings: NearDuplicateSettings) -> Column:
+    """Whether the sets of `left` and `right` can be similar enough, by their sizes and parity bits."""
+    differing = reduce(add, (F.bit_count(F.col(f"{left}.parity")[at].bitwiseXOR(F.col(f"{right}.parity")[at]))
+                             for at in range(PARITY_LONGS)))
+    return (differing * (100 + settings.percent)
+            <= (F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")) * (100 - settings.percent))
+
+
 def pairs_with_hubs(entries: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Pairs `a < b` of each key's members with two of them."""
     central = entries.groupBy("doc_id").agg(F.sum("members").alias("shared_by"))
@@ -111,8 +137,19 @@ def pairs_with_hubs(entries: DataFrame, settings: NearDuplicateSettings) -> Data
             .distinct())
 
 
-def pairs_between_groups(entries: DataFrame, groups: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs `a < b` that share a key but not a group, `groups` being `doc_id` and `group`.
+def possible_links(pairs: DataFrame, sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The pairs that the sizes and parity bits in `sketches` do not rule out."""
+    bits = sketches.select("doc_id", "n_shingles", "parity")
+    return (pairs.join(bits.alias("l"), F.col("a") == F.col("l.doc_id"))
+            .join(bits.alias("r"), (F.col("b") == F.col("r.doc_id")) & _difference_allows("l", "r", settings))
+            .select("a", "b"))
+
+
+def pairs_between_groups(entries: DataFrame, groups: DataFrame, sketches: DataFrame,
+                         settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs `a < b` that share a key but not a group and can be links.
+
+    `groups` has `doc_id` and `group`, `sketches` has `doc_id` and `parity`.
 
     The members of a key are dealt over blocks, so a key of many members is
     compared in many tasks.
@@ -120,11 +157,13 @@ def pairs_between_groups(entries: DataFrame, groups: DataFrame, settings: NearDu
     placed = entries.join(groups, "doc_id")
     split = (placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"))
              .where("least < most").select("key"))
-    placed = materialise(placed.join(split, "key").withColumn("blocks", F.ceil(F.col("members") / BLOCK_MEMBERS)))
+    placed = materialise(placed.join(split, "key").join(sketches.select("doc_id", "parity"), "doc_id")
+                         .withColumn("blocks", F.ceil(F.col("members") / BLOCK_MEMBERS)))
     left = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("l")
     right = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("r")
     return (left.join(right, ["key", "block"])
-            .where((F.col("l.group") < F.col("r.group")) & _sizes_allow("l.n_shingles", "r.n_shingles", settings))
+            .where((F.col("l.group") < F.col("r.group")) & _sizes_allow("l.n_shingles", "r.n_shingles", settings)
+                   & _difference_allows("l", "r", settings))
             .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
             .distinct())
 
@@ -172,13 +211,14 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     """
     sketches = materialise(sketch_documents(docs, settings))
     classes = sketches.where("same IS NOT NULL").groupBy("same").agg(
-        F.min_by(F.struct("doc_id", "n_shingles", "hash_groups"), "doc_id").alias("first"))
+        F.min_by(F.struct("doc_id", "n_shingles", "hash_groups", "parity"), "doc_id").alias("first"))
     classes = materialise(classes.select("same", "first.*"))
     entries = table_entries(classes, settings)
     met = materialise(pairs_with_hubs(entries, settings))
     groups = materialise(_relabel(classes.select("same", "doc_id", F.col("doc_id").alias("group")),
-                                  connected_components(confirm_links(docs, met, settings))))
-    unmet = materialise(pairs_between_groups(entries, groups.select("doc_id", "group"), settings)
+                                  connected_components(confirm_links(
+                                      docs, materialise(possible_links(met, classes, settings)), settings))))
+    unmet = materialise(pairs_between_groups(entries, groups.select("doc_id", "group"), classes, settings)
                         .join(met, ["a", "b"], "left_anti"))
     group_of = groups.select("doc_id", "group")
     bridges = (confirm_links(docs, unmet, settings)
