@@ -3,7 +3,7 @@
 import pytest
 
 from sql_check import assert_matches_sql
-from touchline.operators import (legacy_sql, quality_sql, reports_sql, seasons_sql, spatial_sql,
+from touchline.operators import (legacy_sql, playing_time_sql, quality_sql, reports_sql, seasons_sql, spatial_sql,
                                  threat_sql)
 from touchline.plans import build, build_sql, jobs
 
@@ -52,6 +52,8 @@ CASES = [
     ("team_third_shares", jobs.team_third_shares, spatial_sql.TEAM_THIRD_SHARES_SQL),
     ("expected_threat_grid", jobs.expected_threat_grid, threat_sql.EXPECTED_THREAT_GRID_SQL),
     ("event_threat_values", jobs.event_threat_values, threat_sql.EVENT_THREAT_VALUES_SQL),
+    ("player_minutes", jobs.player_minutes, playing_time_sql.PLAYER_MINUTES_SQL),
+    ("game_state_summary", jobs.game_state_summary, playing_time_sql.GAME_STATE_SUMMARY_SQL),
     ("build_all_models", build.build_all_models, build_sql.BUILD_ALL_MODELS_SQL),
 ]
 

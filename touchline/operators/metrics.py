@@ -42,7 +42,7 @@ def _done() -> Column:
     return F.col("is_pass") & _ok()
 
 
-def _row_tests() -> dict[str, Column]:
+def row_tests() -> dict[str, Column]:
     """Row predicates; each metric counts the rows where its test is TRUE."""
     x, end_x, y, end_y = F.col("x"), F.col("end_x"), F.col("y"), F.col("end_y")
     done = _done()
@@ -111,7 +111,7 @@ _PLAYER_COUNTS = [
 
 def chain_grain(facts: DataFrame) -> DataFrame:
     """Counts per (match, acting team, possessing team, chain): the shared intermediate."""
-    tests = _row_tests()
+    tests = row_tests()
     return (facts.groupBy("match_id", "team_id", "possessing_team_id", "possession_chain")
                  .agg(F.count(F.lit(1)).alias("fact_rows"),
                       *[F.count_if(tests[name]).alias(name) for name in _TEAM_COUNTS]))
@@ -165,7 +165,7 @@ def team_match_summary(facts: DataFrame) -> DataFrame:
 
 def player_match_summary(facts: DataFrame) -> DataFrame:
     """Twenty metrics per (match, team, player); team-level rows form a NULL player."""
-    tests = _row_tests()
+    tests = row_tests()
     players = (facts.groupBy("match_id", "team_id", "player_id")
                     .agg(*[F.count_if(tests[name]).alias(name) for name in _PLAYER_COUNTS]))
     return players.select(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.config import scratch_folder
 from touchline.operators import facts as fact_ops
-from touchline.operators import legacy, metrics, network, quality, reports, seasons, spatial, threat, xg
+from touchline.operators import (game_state, legacy, metrics, network, playing_time, quality, reports, seasons, spatial,
+                                 threat, xg)
 from touchline.plans.models import MatchModels
 from touchline.sources.sinks import materialise, write_table
 from touchline.sources.tables import read_sources
@@ -405,3 +406,21 @@ def score_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed final scores next to the goals of the event feed."""
     m = models(spark, source_dir)
     return quality.score_reconciliation(m.stage_events, m.match_dim)
+
+
+def player_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes played per player and match, from line-ups, substitutions and dismissals."""
+    m = models(spark, source_dir)
+    return playing_time.player_minutes(m.stage_events, m.sources.event_qualifiers)
+
+
+def player_season_per90(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season rates per 90 minutes played, with each player's percentile."""
+    m = models(spark, source_dir)
+    minutes = playing_time.player_minutes(m.stage_events, m.sources.event_qualifiers)
+    return playing_time.player_season_per90(minutes, m.player_match_summary, m.match_dim)
+
+
+def game_state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team metrics per match while leading, level and trailing."""
+    return game_state.game_state_summary(models(spark, source_dir).event_facts)
