@@ -112,3 +112,21 @@ def minute_timeline(tag_lists: DataFrame, match_id: int, minute: int) -> DataFra
     """Prototype rows of one minute of one match in clock order."""
     return (tag_lists.where((F.col("matchId") == F.lit(match_id)) & (F.col("minute") == F.lit(minute)))
                      .orderBy(F.col("minute").asc(), F.col("second").asc_nulls_last()))
+
+
+def named_id_lists(rows: DataFrame, text: str, event_types: DataFrame) -> DataFrame:
+    """``rows`` with the ``type_ids`` of a JSON list in column ``text`` and their ``type_names``, in order.
+
+    An id that the lookup does not hold has a NULL name; a NULL text gives two NULLs.
+    Each distinct text is read and named once, however many rows carry it.
+    """
+    names = event_types.groupBy(F.col("event_type_id").alias("type_id")).agg(F.min("event_type").alias("type_name"))
+    ids = parse_id_list(F.col(text), "[]")
+    items = rows.select(text).distinct().select(F.col(text).alias("listed"), F.posexplode(ids).alias("place", "type_id"))
+    named = (items.join(names, "type_id", "left").groupBy("listed")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "type_name"))).getField("type_name").alias("found")))
+    return (rows.join(named, F.col(text) == F.col("listed"), "left")
+            .withColumn("type_ids", ids)
+            .withColumn("type_names", F.when(F.size("type_ids") == 0, F.array().cast("array<string>"))
+                        .otherwise(F.col("found")))
+            .drop("listed", "found"))
