@@ -23,9 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFra
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents in which no language can be told: null texts and texts without letters.
+
+    Languages are learnt from the column `lang`.  Texts with letters stay even if it names none.
+    """
     found = identify_languages(docs, fit_profiles(docs))
-    return found.where(found["lang_pred"] != UNDETERMINED).select(docs.columns)
+    return found.where((found["lang_pred"] != UNDETERMINED) | found["score"].isNull()).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

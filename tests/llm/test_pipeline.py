@@ -31,3 +31,10 @@ def test_each_stage_takes_effect(spark):
         assert before - {row["doc_id"] for row in left.collect()} == dropped
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.where("taken > 0").count() == mixed.count() > 0
+
+
+def test_texts_with_letters_stay_when_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "123 456", None), (3, None, None), (4, "слова", None)],
+                                 "doc_id long, text string, lang string")
+    left = corpus_pipeline.drop_unknown_languages(spark, docs, "")
+    assert {row["doc_id"] for row in left.collect()} == {1, 4}

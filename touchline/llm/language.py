@@ -104,8 +104,9 @@ def identify_languages(docs: DataFrame, profiles: DataFrame,
     """`docs` with `lang_pred` and `score`, replacing columns of those names.
 
     `score` (0 to 1) is how much closer the best language is than the second.  A text
-    that is null or has no letters gets `und` and 0, as does every text when there
-    are no profiles.  Equal distances go to the first language by name.
+    that is null or has no letters gets `und` and 0.  When there are no profiles, a text
+    with letters gets `und` and a null score.  Equal distances go to the first language
+    by name.
     """
     fitted = profiles.orderBy("lang", "place").toPandas()
     names = sorted(fitted["lang"].unique())
@@ -113,10 +114,12 @@ def identify_languages(docs: DataFrame, profiles: DataFrame,
     places[fitted["lang"].map(names.index).to_numpy(dtype=int), fitted["gram"].to_numpy(dtype=int)] = fitted["place"]
     shared = docs.sparkSession.sparkContext.broadcast(places)
 
-    def identify(text: str | None) -> tuple[str, float]:
-        counts = gram_counts(text, settings) if names else None
+    def identify(text: str | None) -> tuple[str, float | None]:
+        counts = gram_counts(text, settings)
         if counts is None:
             return UNDETERMINED, 0.0
+        if not names:
+            return UNDETERMINED, None
         grams = np.flatnonzero(counts)
         grams = grams[np.argsort(-counts[grams], kind="stable")[:settings.document_size]]
         away = np.abs(shared.value[:, grams] - np.arange(len(grams))).sum(axis=1)
