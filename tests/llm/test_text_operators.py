@@ -8,7 +8,7 @@ import numpy as np
 
 from touchline.llm.decontamination import benchmark_overlaps, without_benchmark_text
 from touchline.llm.label_model import ABSTAIN, fit_label_model
-from touchline.llm.language import fit_profiles, identify_languages
+from touchline.llm.language import ProfileSettings, fit_profiles, gram_counts, identify_languages
 from touchline.llm.language_model import fit_word_model, score_texts
 from touchline.llm.text_quality import score_quality
 from touchline.llm.toxicity import fit_toxicity, score_toxicity
@@ -43,6 +43,7 @@ def test_languages_are_told_apart(spark, odd_documents):
     rows = [(lang, _prose(choose, tongues[lang], 40)) for lang in tongues for _ in range(30)]
     profiles = fit_profiles(spark.createDataFrame(rows, "lang string, text string"))
     texts = [(lang, _prose(choose, words, 5)) for lang, words in tongues.items()] + [("und", None), ("und", "12 !?"), ("und", "")]
+    texts += [("und", "\U0001F600 12 \u2764\uFE0F!"), ("und", "\u0301 7")]
     found = identify_languages(spark.createDataFrame(texts, "lang string, text string"), profiles).collect()
     assert all(row["lang"] == row["lang_pred"] and 0 <= row["score"] <= 1 for row in found)
     assert identify_languages(odd_documents, profiles).count() == 8
@@ -50,6 +51,15 @@ def test_languages_are_told_apart(spark, odd_documents):
     assert {row["lang_pred"] for row in none} == {"und"}
 
 
+def test_letters_of_all_planes_and_their_marks_make_words():
+    settings = ProfileSettings()
+    assert gram_counts("\U00010330\U00010331", settings) is not None
+    assert gram_counts("\U0001F600\uFE0F 3\u20E3", settings) is None
+    plain, marked = gram_counts("ab", settings), gram_counts("\u2764\uFE0F ab", settings)
+    assert (plain == marked).all()
+    assert gram_counts("a\u0301b", settings).sum() == gram_counts("acb", settings).sum()
+
+
 def test_label_model_finds_reliable_voters():
     draw = np.random.Generator(np.random.PCG64(1))
     truth = draw.random(20_000) < 0.3

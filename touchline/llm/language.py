@@ -7,6 +7,7 @@ number of places it is out of order.  The language with the least total wins.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,18 +39,29 @@ class ProfileSettings:
     hash_bits: int = 16
 
 
-def _letters() -> np.ndarray:
-    """Which characters of the basic plane are letters or marks."""
-    return np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(0x10000)])
+def _kinds() -> np.ndarray:
+    """For each character of all planes: 2 for a letter, 1 for a combining mark, else 0."""
+    kinds = {"L": 2, "M": 1}
+    return np.array([kinds.get(unicodedata.category(chr(code))[0], 0) for code in range(sys.maxunicode + 1)], dtype=np.int8)
 
 
-_IS_LETTER = _letters()
+_KINDS = _kinds()
+
+
+def _in_words(codes: np.ndarray) -> np.ndarray:
+    """Which characters belong to words: letters, and marks that follow a letter."""
+    kinds = _KINDS[codes]
+    marks = kinds == 1
+    if not marks.any():
+        return kinds == 2
+    bases = np.maximum.accumulate(np.where(marks, 0, np.arange(len(codes))))
+    return kinds[bases] == 2
 
 
 def gram_counts(text: str | None, settings: ProfileSettings) -> np.ndarray | None:
     """How often each hashed n-gram occurs within words, spaces around them included."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _IS_LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = _in_words(codes)
     if not letter.any():
         return None
     codes = np.concatenate(([32], np.where(letter, codes, 32), [32])).astype(np.uint64)
