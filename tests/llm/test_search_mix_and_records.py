@@ -1,12 +1,14 @@
 """Exact search, source mixing, chat transcripts and WARC records on made-up rows."""
 
+import gzip
 import math
 import random
+import zlib
 
 from touchline.llm.chat import escape, format_conversations, format_turns, parse_turns, unescape
 from touchline.llm.mixing import mix_sources
 from touchline.llm.vector_search import IndexSettings, nearest_by_product, whole_vectors
-from touchline.llm.warc import derive_records, plain_text, record_bytes
+from touchline.llm.warc import derive_records, plain_text, record_bytes, unpack_body
 
 
 def test_search_equals_brute_force(spark):
@@ -79,3 +81,24 @@ def test_derived_records(spark):
     assert b"WARC-Refers-To: <urn:a>" in head and f"Content-Length: {len(text['content'])}".encode() in head
     assert body == text["content"].encode() + b"\r\n\r\n"
     assert found["<urn:b>", "conversion"]["content"] == ""
+
+
+def test_packed_responses_keep_all_headers_and_their_text(spark):
+    """The responses are made up for the test."""
+    page = "<title>Packed</title><p>Grüße</p><a href='/next'>more</a>".encode()
+    packed = gzip.compress(page[:20]) + gzip.compress(page[20:])
+    chunks = b"".join(b"%x;note=1\r\n%s\r\n" % (len(part), part) for part in (packed[:30], packed[30:])) + b"0\r\n\r\n"
+    head = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n"
+            b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n")
+    responses = spark.createDataFrame([("<urn:a>", "http://x.org/", "2024-01-01T00:00:00Z", None, head + chunks)],
+                                      "record_id string, target_uri string, date string, payload_digest string, message binary")
+    found = {row["warc_type"]: row["content"] for row in derive_records(responses).collect()}
+    assert found["conversion"] == "Packed\nGrüße\nmore"
+    assert {"http-set-cookie: a=1", "http-set-cookie: b=2", "title: Packed", "outlink: http://x.org/next"} <= set(found["metadata"].split("\r\n"))
+    for name, body in (("deflate", zlib.compress(page)), ("deflate", zlib.compress(page)[2:-4]), ("gzip", page), ("br", page)):
+        assert unpack_body([("content-encoding", name)], body) == page
+    assert unpack_body([("content-encoding", "gzip")], gzip.compress(b"")) == b""
+    noise = random.Random(4).randbytes(50_000)
+    cut = unpack_body([("content-encoding", "gzip")], gzip.compress(noise)[:30_000])
+    assert len(cut) > 20_000 and noise.startswith(cut)
+    assert unpack_body([("transfer-encoding", "chunked")], page) == page

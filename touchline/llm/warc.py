@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -26,6 +27,9 @@ _TAG = re.compile(r"""<[a-zA-Z/!?](?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>|<[a-zA-Z/
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 _LINK = re.compile(r"""<a\s(?:[^<>"']|"[^"<]*+"|'[^'<]*+')*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
+#: Compressed bytes that are unpacked at once, so that a damaged body keeps what comes before the damage.
+_PIECE = 4096
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
 
@@ -36,17 +40,68 @@ def plain_text(page: str) -> str:
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
-def split_response(message: bytes) -> tuple[str, dict[str, str], bytes]:
-    """The status line, headers (by lower-case name) and body of an HTTP response."""
+def split_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """The status line, headers (with lower-case names, in order) and body of an HTTP response."""
     head, _, body = message.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     pairs = (line.partition(":") for line in lines)
-    return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in pairs], body
 
 
-def decode_body(headers: dict[str, str], body: bytes) -> str:
-    """The body as text, by the charset of its headers or of its first 1024 bytes, else UTF-8."""
-    named = _CHARSET.search(headers.get("content-type", "").encode()) or _CHARSET.search(body[:1024])
+def join_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, as far as it goes; a body without chunk sizes is returned as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 * (body[at:at + 2] == b"\r\n")
+    return b"".join(parts) or body
+
+
+def inflate(body: bytes, formats: tuple[int, ...]) -> bytes:
+    """The content of a compressed body, as far as it can be read, by the first of zlib's `formats` that fits.
+
+    A body in none of them is returned as it is: some archives unpack bodies and keep the header.
+    """
+    for bits in formats:
+        parts, rest, whole = [], body, False
+        try:
+            while rest:
+                stream = zlib.decompressobj(bits)
+                for start in range(0, len(rest), _PIECE):
+                    parts.append(stream.decompress(rest[start:start + _PIECE]))
+                    if stream.eof:
+                        break
+                whole |= stream.eof
+                rest = stream.unused_data + rest[start + _PIECE:] if stream.eof else b""
+        except zlib.error:
+            pass
+        if whole or any(parts):
+            return b"".join(parts)
+    return body
+
+
+def unpack_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body without its chunked, gzip and deflate codings, the last applied first; others are left."""
+    codings = [coding.strip().lower() for kind in ("content-encoding", "transfer-encoding")
+               for name, value in headers if name == kind for coding in value.split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = join_chunks(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = inflate(body, (31,))
+        elif coding == "deflate":
+            body = inflate(body, (15, -15))
+    return body
+
+
+def decode_body(headers: list[tuple[str, str]], body: bytes) -> str:
+    """The unpacked body as text, by the charset of its headers or of its first 1024 bytes, else UTF-8."""
+    body = unpack_body(headers, body)
+    named = _CHARSET.search(dict(headers).get("content-type", "").encode()) or _CHARSET.search(body[:1024])
     try:
         return body.decode(named[1].decode() if named else "utf-8", "replace")
     except LookupError:
@@ -64,11 +119,11 @@ def _link(address: str, found: tuple[str, ...]) -> str | None:
         return None
 
 
-def describe(address: str, status: str, headers: dict[str, str], source_digest: str, page: str) -> str:
+def describe(address: str, status: str, headers: list[tuple[str, str]], source_digest: str, page: str) -> str:
     """The fields of a metadata record."""
     title = _TITLE.search(page)
     links = filter(None, (_link(address, found) for found in _LINK.findall(page)))
-    fields = [("http-status", status), *((f"http-{name}", value) for name, value in headers.items()),
+    fields = [("http-status", status), *((f"http-{name}", value) for name, value in headers),
               ("source-payload-digest", source_digest),
               ("title", html.unescape(title[1]) if title else ""), *(("outlink", link) for link in dict.fromkeys(links))]
     return "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields)
