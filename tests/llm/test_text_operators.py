@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from touchline.llm import text_quality
 from touchline.llm.decontamination import benchmark_overlaps, without_benchmark_text
 from touchline.llm.label_model import ABSTAIN, fit_label_model
 from touchline.llm.language import ProfileSettings, fit_profiles, gram_counts, identify_languages
@@ -85,6 +86,20 @@ def test_quality_prefers_prose(spark, odd_documents):
     assert score_quality(odd_documents.limit(0)).isEmpty()
 
 
+def test_quality_is_learnt_from_different_texts(spark, monkeypatch):
+    learnt, train = [], text_quality.train_scorer
+
+    def watched(labelled, settings):
+        learnt.extend(row["text"] for row in labelled.collect())
+        return train(labelled, settings)
+
+    monkeypatch.setattr(text_quality, "train_scorer", watched)
+    texts = [None] * 50 + [" \u2003\n"] * 50 + ["The same words again."] * 50 + [f"A text about {number}." for number in range(50)]
+    found = score_quality(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert found.count() == 200
+    assert sorted(learnt) == sorted({text for text in texts if text and text.strip()})
+
+
 def test_toxic_words_are_learnt_from_labels(spark, odd_documents):
     """The insults are invented words."""
     choose = random.Random(5)

@@ -32,7 +32,7 @@ LABELLERS = {
 
 @dataclass(frozen=True)
 class ScorerSettings:
-    """The scorer is trained on about `sample_documents` documents, in `parts` parallel
+    """The scorer is trained on about `sample_documents` different texts, in `parts` parallel
     parts whose weights are averaged."""
 
     sample_documents: int = 8000
@@ -104,11 +104,13 @@ def train_scorer(labelled: DataFrame, settings: ScorerSettings) -> np.ndarray:
 def score_quality(docs: DataFrame, settings: ScorerSettings = ScorerSettings()) -> DataFrame:
     """`docs` with `quality` (0 to 1) and `good` (from 0.5 on), replacing such columns.
 
-    `docs` has `text`.  The label model learns from the votes on all rows.  A null or
-    blank text has quality 0.
+    `docs` has `text`.  The label model learns from the votes on all rows, the scorer
+    from a sample of the different texts.  A null or blank text has quality 0.
     """
     vote = F.pandas_udf(lambda texts: pd.Series([votes(text) for text in texts]), "array<int>")
-    counted = docs.select(vote("text").alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).toPandas()
+    # Equal texts have equal votes, so the different texts of all patterns add up.
+    counted = (docs.select("text", vote("text").alias("votes")).groupBy("votes")
+               .agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("different")).toPandas())
     if counted.empty:
         patterns, weights = np.zeros((1, len(LABELLERS)), dtype=int), np.zeros(1)
     else:
@@ -116,8 +118,9 @@ def score_quality(docs: DataFrame, settings: ScorerSettings = ScorerSettings())
     model = fit_label_model(patterns, weights)
     label = F.pandas_udf(lambda texts: pd.Series(model.posterior(np.array([votes(text) for text in texts], dtype=int)
                                                                  .reshape(-1, len(LABELLERS)))), "double")
-    share = settings.sample_documents / max(weights.sum(), 1)
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    share = settings.sample_documents / max(counted["different"].sum(), 1)
+    sample = (docs.select("text").where(F.col("text").rlike(r"(?U)\S"))
+              .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < share * 1_000_000_000).distinct())
     shared = docs.sparkSession.sparkContext.broadcast(
         train_scorer(sample.select("text", label("text").alias("label")), settings))
 
