@@ -10,7 +10,7 @@ from touchline.llm import text_quality
 from touchline.llm.decontamination import benchmark_overlaps, without_benchmark_text
 from touchline.llm.label_model import ABSTAIN, fit_label_model
 from touchline.llm.language import ProfileSettings, fit_profiles, gram_counts, identify_languages
-from touchline.llm.language_model import fit_word_model, score_texts
+from touchline.llm.language_model import discounts, fit_word_model, score_texts
 from touchline.llm.text_quality import score_quality
 from touchline.llm.toxicity import fit_toxicity, score_toxicity
 from touchline.llm.words import word_hashes
@@ -146,3 +146,32 @@ def test_word_model_is_a_distribution_and_beats_single_words(spark, odd_document
     assert score_texts(odd_documents.select("doc_id", "text"), model).count() == 8
     empty = fit_word_model(odd_documents.limit(0))
     assert score_texts(new, empty).first()["n_known"] == 0
+
+
+def test_word_model_follows_its_formula_with_two_words_of_context(spark):
+    choose = random.Random(11)
+    texts = [[choose.choice("abcd") for _ in range(choose.randrange(9))] for _ in range(60)] + [["x", "m", "p"], ["y", "m", "q"]] * 9
+    model = fit_word_model(spark.createDataFrame([(" ".join(text),) for text in texts], "text string"))
+    runs = [["<", *text, ">"] for text in texts]
+    triples = Counter(tuple(run[at:at + 3]) for run in runs for at in range(len(run) - 2))
+    raw_pairs = Counter(tuple(run[at:at + 2]) for run in runs for at in range(len(run) - 1))
+    pairs = Counter(triple[1:] for triple in triples) + Counter({pair: n for pair, n in raw_pairs.items() if pair[0] == "<"})
+    words = Counter(right for _, right in raw_pairs)
+
+    def chance(context, word):
+        counts = (words, pairs, triples)[len(context)]
+        off = discounts([list(counts.values()).count(number) for number in (1, 2, 3, 4)])
+        here = counts if not context else {run[-1]: n for run, n in counts.items() if run[:-1] == context}
+        below = chance(context[1:], word) if context else 1 / (len(words) + 1)
+        if not here:
+            return below
+        own = here.get(word, 0)
+        return (own - off[min(own, 3)] + sum(off[min(n, 3)] for n in here.values()) * below) / sum(here.values())
+
+    new = [["x", "m", "p"], ["x", "m", "q"], ["a", "b", "c", "d", "a"], ["p", "a", "new", "b", "b"], []]
+    found = score_texts(spark.createDataFrame([(" ".join(text),) for text in new], "text string"), model).collect()
+    for text, row in zip(new, found):
+        run = ["<", *text, ">"]
+        expected = sum(math.log10(chance(tuple(run[max(0, at - 2):at]), run[at])) for at in range(1, len(run)))
+        assert math.isclose(row["score"], expected, rel_tol=1e-9)
+    assert found[0]["score"] > found[1]["score"] + 0.5

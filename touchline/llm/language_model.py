@@ -1,12 +1,12 @@
 """An interpolated modified Kneser-Ney word model, counted in Spark and scored from mapped files.
 
-Words and pairs of neighbouring words are counted as sorted arrays of 64-bit hashes.
+Words and runs of two and three words are counted as sorted arrays of 64-bit hashes.
 Each task sends its sorted counts on by hash range, and each range is merged into
 one file of a folder that all machines mount.  Scoring tasks map these files into
 memory and look up the words of many documents at once.
 
 A text is its words and one closing mark; all unknown words together are one more
-word of the vocabulary.  The longest context is one word.
+word of the vocabulary.  The longest context is two words.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from touchline.llm.words import mix, word_hashes
 _END = np.uint64(1)
 #: Words whose counts a task gathers before it sends them on, or looks up at once.
 _CHUNK_WORDS = 1_000_000
+#: Different runs of three words that a task merges before it sends their counts on.
+_HELD_KEYS = 4_000_000
 #: Characters of text for each hash range, which bounds what one merging task holds.
 _RANGE_CHARACTERS = 16_000_000
 
@@ -76,6 +78,27 @@ def _merged(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else np.empty(0, dtype=np.int64)
 
 
+def _merged_by_range(counted: Iterator[tuple[np.ndarray, np.ndarray]], bits: int) -> Iterator[pd.DataFrame]:
+    """Ranges of sorted keys with their counts, merged over as many chunks as a task can hold."""
+    held, size = [], 0
+    for keys, counts in counted:
+        held.append((keys.tobytes(), counts.astype(np.uint32).tobytes()))
+        size += len(keys)
+        if size >= _HELD_KEYS:
+            merged = _merged(pd.DataFrame(held, columns=["keys", "counts"]))
+            held, size = [tuple(values.astype(kind).tobytes() for values, kind in zip(merged, (np.uint64, np.uint32)))], len(merged[0])
+            if size >= _HELD_KEYS // 2:
+                yield _by_range(*merged, bits)
+                held, size = [], 0
+    if held:
+        yield _by_range(*_merged(pd.DataFrame(held, columns=["keys", "counts"])), bits)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _times(counts: np.ndarray) -> list[int]:
     """How many counts are 1, 2, 3 and 4."""
     return [int((counts == number).sum()) for number in (1, 2, 3, 4)]
@@ -93,7 +116,7 @@ def discounts(times: np.ndarray) -> np.ndarray:
 class WordModel:
     """A fitted model: where its arrays lie and its totals.
 
-    `starts` has the number of the first word of each hash range.
+    `starts` has the number of the first word of each hash range, `pair_starts` that of the first pair.
     """
 
     folder: str
@@ -101,9 +124,10 @@ class WordModel:
     texts: int
     tokens: int
     starts: np.ndarray
+    pair_starts: np.ndarray = field(default_factory=lambda: np.zeros(2, dtype=np.int64))
+    triple_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    pairs: int = 0
     spare: float = 1.0
     _maps: dict = field(default_factory=dict)
 
@@ -114,6 +138,10 @@ class WordModel:
     def vocabulary(self) -> int:
         return int(self.starts[-1])
 
+    @property
+    def pairs(self) -> int:
+        return int(self.pair_starts[-1])
+
     def array(self, name: str) -> np.ndarray:
         if name not in self._maps:
             self._maps[name] = np.load(os.path.join(self.folder, name + ".npy"), mmap_mode="r")
@@ -142,22 +170,46 @@ class WordModel:
                 found[own] = np.where(places[own] >= 0, values[np.maximum(places[own], 0)], 0)
         return found
 
+    def _numbers(self, kind: str, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        distinct, back = np.unique(keys, return_inverse=True)
+        parts, places = self._find(kind, distinct)
+        return np.where(places >= 0, starts[np.minimum(parts, len(starts) - 1)] + places, -1)[back]
+
+    def _values(self, name: str, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        distinct, back = np.unique(numbers, return_inverse=True)
+        parts = np.maximum(np.searchsorted(starts, distinct, side="right") - 1, 0)
+        parts = np.minimum(parts, len(starts) - 2)
+        return self._gather(name, parts, np.where(distinct >= 0, distinct - starts[parts], -1))[back]
+
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """The number of each word in the vocabulary, or -1."""
-        distinct, back = np.unique(words, return_inverse=True)
-        parts, places = self._find("word", distinct)
-        return np.where(places >= 0, self.starts[parts] + places, -1)[back]
+        return self._numbers("word", words, self.starts)
 
     def word_values(self, name: str, numbers: np.ndarray) -> np.ndarray:
         """A per-word array's values at vocabulary numbers; 0 for -1."""
-        distinct, back = np.unique(numbers, return_inverse=True)
-        parts = np.maximum(np.searchsorted(self.starts, distinct, side="right") - 1, 0)
-        parts = np.minimum(parts, len(self.starts) - 2)
-        return self._gather(name, parts, np.where(distinct >= 0, distinct - self.starts[parts], -1))[back]
+        return self._values(name, numbers, self.starts)
 
-    def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(keys, return_inverse=True)
-        return self._gather("pair-counts", *self._find("pair", distinct))[back]
+    def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of each pair of words, or -1 where it or one of its words is unknown."""
+        found, both = np.full(len(left), -1), (left >= 0) & (right >= 0)
+        if self.pairs and both.any():
+            found[both] = self._numbers("pair", pair_keys(left[both], right[both]), self.pair_starts)
+        return found
+
+    def pair_values(self, name: str, numbers: np.ndarray) -> np.ndarray:
+        """A per-pair array's values at pair numbers; 0 for -1."""
+        return self._values(name, numbers, self.pair_starts)
+
+    def triple_keys(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return mix(pairs.astype(np.uint64) * np.uint64(self.vocabulary + 1) + words.astype(np.uint64))
+
+    def triple_counts(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each word follows a pair."""
+        counts, both = np.zeros(len(pairs), dtype=np.int64), (pairs >= 0) & (words >= 0)
+        if both.any():
+            distinct, back = np.unique(self.triple_keys(pairs[both], words[both]), return_inverse=True)
+            counts[both] = self._gather("triple-counts", *self._find("triple", distinct))[back]
+        return counts
 
     def before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The word before each one; the start of a text has the number after the last word."""
@@ -165,23 +217,34 @@ class WordModel:
         left[ends[:-1] + 1] = self.vocabulary
         return left
 
+    def pairs_before(self, pairs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The pair that ends before each word; -1 for the first word of a text."""
+        earlier = np.concatenate(([-1], pairs[:-1]))
+        earlier[ends[:-1] + 1] = -1
+        return earlier
+
     def log_probabilities(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after the word before it."""
+        """log10 of each word's probability after the two words before it."""
         left = self.before(numbers, ends)
         widths = self.word_values("lefts", numbers)
         alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / max(self.pairs, 1)
                  + self.spare / (self.vocabulary + 1))
         start = left == self.vocabulary
         known = np.where(start, -1, left)
-        seen = np.where(start, self.texts, self.word_values("word-counts", known))
+        seen = np.where(start, self.texts, self.word_values("middles", known))
         taken = sum(self.pair_discounts[number] * np.where(start, self.array("start-rights")[number - 1],
                                                            self.word_values(f"rights-{number}", known))
                     for number in (1, 2, 3))
-        both = (left >= 0) & (numbers >= 0)
-        counts = np.zeros(len(numbers), dtype=np.int64)
-        counts[both] = self.pair_counts(pair_keys(left[both], numbers[both]))
-        after = (counts - self.pair_discounts[np.minimum(counts, 3)] + taken * alone) / np.maximum(seen, 1)
-        return np.log10(np.where(seen > 0, after, alone))
+        pairs = self.pair_numbers(left, numbers)
+        counts = self.pair_values("pair-widths", pairs)
+        after_one = np.where(seen > 0, (counts - self.pair_discounts[np.minimum(counts, 3)] + taken * alone)
+                             / np.maximum(seen, 1), alone)
+        earlier = self.pairs_before(pairs, ends)
+        seen = self.pair_values("pair-counts", earlier)
+        taken = sum(self.triple_discounts[number] * self.pair_values(f"pair-rights-{number}", earlier) for number in (1, 2, 3))
+        counts = self.triple_counts(earlier, numbers)
+        after_two = (counts - self.triple_discounts[np.minimum(counts, 3)] + taken * after_one) / np.maximum(seen, 1)
+        return np.log10(np.where(seen > 0, after_two, after_one))
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -231,12 +294,13 @@ def fit_word_model(texts: DataFrame, folder: str | None = None) -> WordModel:
     model = WordModel(folder, bits, int(sizes["texts"].sum()), int(sizes["tokens"].sum()),
                       np.concatenate(([0], np.cumsum(sizes["words"]))))
     _count_pairs(texts, model)
+    _count_triples(texts, model)
     return model
 
 
 def _count_pairs(texts: DataFrame, model: WordModel) -> None:
-    """Count neighbouring words, and for each word its different neighbours on either side."""
-    bits, folder, starts, blocks = model.bits, model.folder, model.starts, "part int, keys binary, counts binary"
+    """Count neighbouring words and number the pairs."""
+    bits, folder = model.bits, model.folder
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, words, ends in _chunks(batch["text"] for batch in batches):
@@ -244,47 +308,103 @@ def _count_pairs(texts: DataFrame, model: WordModel) -> None:
             yield _by_range(*np.unique(pair_keys(model.before(numbers, ends), numbers), return_counts=True), bits)
 
     def merge_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Save a range of pairs; pass on (word, side, count capped at 3) with how often it occurs."""
         part = blocks["part"].iloc[0]
         keys, counts = _merged(blocks)
         _save(folder, f"pair-keys-{part}", keys)
-        _save(folder, f"pair-counts-{part}", counts.astype(np.uint32))
-        plain = _unmix(keys)
-        sides = np.concatenate(((plain >> np.uint64(32)) * np.uint64(4) + np.minimum(counts, 3).astype(np.uint64),
-                                (plain & np.uint64(0xFFFFFFFF)) * np.uint64(4)))
-        found, times = np.unique(sides, return_counts=True)
-        edges = np.searchsorted(found, starts[1:-1].astype(np.uint64) * np.uint64(4))
-        return pd.DataFrame({"part": range(len(edges) + 1), "keys": [own.tobytes() for own in np.split(found, edges)],
-                             "counts": [own.astype(np.uint32).tobytes() for own in np.split(times, edges)],
-                             "times": [_times(counts) if not number else [0] * 4 for number in range(len(edges) + 1)],
-                             "pairs": [len(keys) if not number else 0 for number in range(len(edges) + 1)]})
+        _save(folder, f"pair-counts-{part}", _narrow(counts))
+        return pd.DataFrame({"part": [part], "pairs": [len(keys)]})
+
+    sizes = (texts.mapInPandas(count_pairs, "part int, keys binary, counts binary").groupBy("part")
+             .applyInPandas(merge_pairs, "part int, pairs long").toPandas().sort_values("part"))
+    if not sizes.empty:
+        model.pair_starts = np.concatenate(([0], np.cumsum(sizes["pairs"])))
+
+
+def _sides(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray, sides: int, times: np.ndarray) -> pd.DataFrame:
+    """Counts by `number * sides + side`, a row for each range of numbers; `times` stands in the first."""
+    found, back = np.unique(keys, return_inverse=True)
+    sums = np.bincount(back, weights=counts, minlength=len(found))
+    edges = np.searchsorted(found, starts[1:-1].astype(np.uint64) * np.uint64(sides))
+    return pd.DataFrame({"part": range(len(edges) + 1), "keys": [own.tobytes() for own in np.split(found, edges)],
+                         "counts": [own.astype(np.uint32).tobytes() for own in np.split(sums, edges)],
+                         "times": [times if not number else times * 0 for number in range(len(edges) + 1)]})
+
+
+def _count_triples(texts: DataFrame, model: WordModel) -> None:
+    """Count runs of three words, and for each pair and each word its different neighbours on either side.
+
+    A pair that occurs once has one neighbour on each side, so only the others' are sent on.
+    """
+    bits, folder, starts, pair_starts = model.bits, model.folder, model.starts, model.pair_starts
+    blocks = "part int, keys binary, counts binary"
+
+    def count_triples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for _, words, ends in _chunks(batch["text"] for batch in batches):
+                numbers = model.numbers(words)
+                earlier = model.pairs_before(model.pair_numbers(model.before(numbers, ends), numbers), ends)
+                inner = earlier >= 0
+                yield np.unique(model.triple_keys(earlier[inner], numbers[inner]), return_counts=True)
+
+        yield from _merged_by_range(counted(), bits)
+
+    def merge_triples(blocks: pd.DataFrame) -> pd.DataFrame:
+        """Save a range of triples; pass on (pair, side, count capped at 3) with how often it occurs."""
+        part = blocks["part"].iloc[0]
+        keys, counts = _merged(blocks)
+        _save(folder, f"triple-keys-{part}", keys)
+        _save(folder, f"triple-counts-{part}", _narrow(counts))
+        first, last = (own.astype(np.int64) for own in np.divmod(_unmix(keys), np.uint64(model.vocabulary + 1)))
+        middle = _unmix(model.pair_values("pair-keys", first).view(np.uint64)) & np.uint64(0xFFFFFFFF)
+        second = model.pair_numbers(middle.astype(np.int64), last)
+        often = [model.pair_values("pair-counts", pairs) > 1 for pairs in (first, second)]
+        sides = np.concatenate(((first * 4 + np.minimum(counts, 3))[often[0]], (second * 4)[often[1]])).astype(np.uint64)
+        return _sides(sides, np.ones(len(sides)), pair_starts, 4, np.array(_times(counts) + [0] * 4))
+
+    def merge_pair_sides(blocks: pd.DataFrame) -> pd.DataFrame:
+        """Save the neighbours of a range of pairs; pass on those of their words."""
+        part = int(blocks["part"].iloc[0])
+        keys, counts = _merged(blocks)
+        pairs, side = (keys >> np.uint64(2)).astype(np.int64) - pair_starts[part], keys & np.uint64(3)
+        total, plain = model.array(f"pair-counts-{part}").astype(np.int64), _unmix(model.array(f"pair-keys-{part}"))
+        left, right = plain >> np.uint64(32), plain & np.uint64(0xFFFFFFFF)
+        for number, name in enumerate(("pair-widths", "pair-rights-1", "pair-rights-2", "pair-rights-3")):
+            values = (total == 1).astype(np.int64) if number < 2 else np.zeros(len(total), dtype=np.int64)
+            values[pairs[side == number]] = counts[side == number]
+            if not number:  # nothing comes before the start of a text, so its pairs keep their counts
+                widths = values = np.where(left == model.vocabulary, total, values)
+            _save(folder, f"{name}-{part}", _narrow(values))
+        sides = np.concatenate((left * np.uint64(8) + np.minimum(widths, 3).astype(np.uint64), right * np.uint64(8),
+                                left * np.uint64(8) + np.uint64(4)))
+        times = np.sum(np.stack(blocks["times"]), axis=0) + np.array([0] * 4 + _times(widths))
+        return _sides(sides, np.concatenate((np.ones(2 * len(left)), widths)), starts, 8, times)
 
     def merge_sides(blocks: pd.DataFrame) -> pd.DataFrame:
         part = int(blocks["part"].iloc[0])
         keys, counts = _merged(blocks)
-        words = (keys >> np.uint64(2)).astype(np.int64) - starts[part]
-        side, width = keys & np.uint64(3), int(starts[part + 1] - starts[part])
+        words = (keys >> np.uint64(3)).astype(np.int64) - starts[part]
+        side, width = keys & np.uint64(7), int(starts[part + 1] - starts[part])
         outside = words >= width  # the start of a text, which comes after the last word
-        for number, name in enumerate(("lefts", "rights-1", "rights-2", "rights-3")):
-            values, own = np.zeros(width, dtype=np.uint32), (side == number) & ~outside
+        for number, name in enumerate(("lefts", "rights-1", "rights-2", "rights-3", "middles")):
+            values, own = np.zeros(width, dtype=np.int64), (side == number) & ~outside
             values[words[own]] = counts[own]
-            _save(folder, f"{name}-{part}", values)
+            _save(folder, f"{name}-{part}", _narrow(values))
             if not number:
                 lefts = values
         start = [int(counts[outside & (side == number)].sum()) for number in (1, 2, 3)]
-        return pd.DataFrame({"times": [np.sum(np.stack(blocks["times"]), axis=0)], "pairs": [blocks["pairs"].sum()],
+        return pd.DataFrame({"times": [np.sum(np.stack(blocks["times"]), axis=0)],
                              "widths": [[*_times(lefts), int((lefts >= 3).sum())]], "start": [start]})
 
-    sums = (texts.mapInPandas(count_pairs, blocks).groupBy("part")
-            .applyInPandas(merge_pairs, blocks + ", times array<long>, pairs long").groupBy("part")
-            .applyInPandas(merge_sides, "times array<long>, pairs long, widths array<long>, start array<long>").toPandas())
+    sums = (texts.mapInPandas(count_triples, blocks).groupBy("part")
+            .applyInPandas(merge_triples, blocks + ", times array<long>").groupBy("part")
+            .applyInPandas(merge_pair_sides, blocks + ", times array<long>").groupBy("part")
+            .applyInPandas(merge_sides, "times array<long>, widths array<long>, start array<long>").toPandas())
     if sums.empty:
         _save(folder, "start-rights", np.zeros(3, dtype=np.int64))
         return
-    widths = np.sum(np.stack(sums["widths"]), axis=0)
+    widths, times = np.sum(np.stack(sums["widths"]), axis=0), np.sum(np.stack(sums["times"]), axis=0)
     _save(folder, "start-rights", np.sum(np.stack(sums["start"]), axis=0))
-    model.pairs = int(sums["pairs"].sum())
-    model.pair_discounts = discounts(np.sum(np.stack(sums["times"]), axis=0))
+    model.triple_discounts, model.pair_discounts = discounts(times[:4]), discounts(times[4:])
     model.word_discounts = discounts(widths[:4])
     model.spare = float(model.word_discounts[1:] @ widths[[0, 1, 4]] / max(model.pairs, 1))
 
