@@ -6,6 +6,7 @@ last adds what the mix takes of each document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.config import join_path, scratch_folder
 from touchline.llm.decontamination import without_benchmark_text
@@ -15,6 +16,12 @@ from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row of each `doc_id`, and every row without one."""
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return docs.withColumn("_nameless", nameless).dropDuplicates(["doc_id", "_nameless"]).drop("_nameless")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, learning from the `labels` table."""
     labels = spark.read.parquet(join_path(corpus_dir, "labels.parquet")).select("doc_id", "toxic")
@@ -32,9 +39,9 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and repeated rows once."""
     copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return one_row_per_id(docs.join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -44,9 +51,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, corpus_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The documents of the mix, with the words it `taken` from each and the `first_slot` with them."""
-    shares = mix_sources(docs).where("taken > 0").select("doc_id", "taken", "first_slot")
-    return docs.join(shares, "doc_id")
+    """The documents of the mix, with the words `taken` from each and the `first_slot` with them.
+
+    A repeated document is one row, with the words taken from all its copies.
+    """
+    shares = (mix_sources(docs).where("taken > 0").groupBy("doc_id")
+              .agg(F.sum("taken").alias("taken"), F.min("first_slot").alias("first_slot")))
+    return one_row_per_id(docs).join(shares, "doc_id")
 
 
 STAGES = [

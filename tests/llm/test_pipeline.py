@@ -4,6 +4,7 @@ import random
 import tempfile
 
 import corpus_pipeline
+from touchline.llm.mixing import mix_sources
 
 
 def test_each_stage_takes_effect(spark):
@@ -38,3 +39,14 @@ def test_texts_with_letters_stay_when_no_language_is_named(spark):
                                  "doc_id long, text string, lang string")
     left = corpus_pipeline.drop_unknown_languages(spark, docs, "")
     assert {row["doc_id"] for row in left.collect()} == {1, 4}
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(1, "one two three four five six", "a")] * 3 + [(2, "seven eight nine ten", "a"), (None, "no id", "a"), (None, "nor here", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(row["text"] for row in left.collect()) == sorted({text for _, text, _ in rows})
+    named = docs.where("doc_id IS NOT NULL")
+    mixed = corpus_pipeline.mix(spark, named, "").collect()
+    assert sorted(row["doc_id"] for row in mixed) == [1, 2]
+    assert sum(row["taken"] for row in mixed) == mix_sources(named).agg({"taken": "sum"}).first()[0]
