@@ -3,7 +3,7 @@
 import pytest
 
 from sql_check import assert_matches_sql
-from touchline.operators import (legacy_sql, playing_time_sql, quality_sql, reports_sql, seasons_sql, spatial_sql,
+from touchline.operators import (impact_sql, legacy_sql, playing_time_sql, quality_sql, reports_sql, seasons_sql, spatial_sql,
                                  threat_sql)
 from touchline.plans import build, build_sql, jobs
 
@@ -54,6 +54,8 @@ CASES = [
     ("event_threat_values", jobs.event_threat_values, threat_sql.EVENT_THREAT_VALUES_SQL),
     ("player_minutes", jobs.player_minutes, playing_time_sql.PLAYER_MINUTES_SQL),
     ("game_state_summary", jobs.game_state_summary, playing_time_sql.GAME_STATE_SUMMARY_SQL),
+    ("on_pitch_impact", jobs.on_pitch_impact, impact_sql.ON_PITCH_IMPACT_SQL),
+    ("fast_breaks", jobs.fast_breaks, impact_sql.FAST_BREAKS_SQL),
     ("build_all_models", build.build_all_models, build_sql.BUILD_ALL_MODELS_SQL),
 ]
 

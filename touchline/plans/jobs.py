@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.config import scratch_folder
 from touchline.operators import facts as fact_ops
-from touchline.operators import (game_state, legacy, metrics, network, playing_time, quality, reports, seasons, spatial,
-                                 threat, xg)
+from touchline.operators import (forecast, game_state, impact, legacy, metrics, network, playing_time, possession_value,
+                                 quality, reports, seasons, similarity, spatial, threat, xg)
 from touchline.plans.models import MatchModels
 from touchline.sources.sinks import materialise, write_table
 from touchline.sources.tables import read_sources
@@ -424,3 +424,35 @@ def player_season_per90(spark: SparkSession, source_dir: str) -> DataFrame:
 def game_state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team metrics per match while leading, level and trailing."""
     return game_state.game_state_summary(models(spark, source_dir).event_facts)
+
+
+def on_pitch_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals and expected threat for and against each player's team while the player is on the pitch."""
+    m = models(spark, source_dir)
+    minutes = playing_time.player_minutes(m.stage_events, m.sources.event_qualifiers)
+    return impact.on_pitch_impact(m.stage_events, minutes, threat.expected_threat_grid(spark, m.event_zones))
+
+
+# --- forecasts, scouting and patterns of play -------------------------------
+
+def match_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean goals and chances of every listed match, from team strengths fitted to all results."""
+    return forecast.match_forecast(materialise(models(spark, source_dir).match_dim))
+
+
+def similar_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten players most similar in playing style to each player."""
+    profiles = materialise(similarity.style_profiles(models(spark, source_dir).player_match_summary))
+    return similarity.nearest_profiles(profiles, 10)
+
+
+def score_possession_value(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Train the possession model on all events in possession, score each, and persist the scores."""
+    features = materialise(possession_value.possession_features(models(spark, source_dir).event_facts))
+    scored = possession_value.score_possession_value(features, possession_value.fit_possession_value(features))
+    return write_table(scored, "score_possession_value", table_root)
+
+
+def fast_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shots within 15 seconds of winning the ball."""
+    return impact.fast_breaks(models(spark, source_dir).stage_events)
