@@ -34,6 +34,28 @@ def test_each_stage_takes_effect(spark):
     assert mixed.where("taken > 0").count() == mixed.count() > 0
 
 
+def test_extra_columns_stay_and_other_languages_go(spark):
+    """Columns with the names that the operators use, and a row without an id; made up for the test."""
+    words = "the of and to in that was his with for as had you not be her on at by which".split()
+    choose = random.Random(3)
+    rows = [(n, " ".join(choose.choice(words) for _ in range(60)), "en") for n in range(40)]
+    rows += [(40, "текст на другом языке который здесь никто не учил", None), (None, rows[0][1] + " end", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr(
+        "*", "'a' AS source", "77.0 AS score", "'x' AS toxicity", "'y' AS lang_pred", "5 AS distance", "'z' AS taken", "2 AS first_slot")
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = corpus_pipeline.drop_unknown_languages(spark, docs, folder)
+    assert {row["doc_id"] for row in left.collect()} == {*range(40), None}
+    mixed = corpus_pipeline.run(spark, folder)
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert {row["doc_id"] for row in found} == set(range(40))
+    assert {(row["score"], row["toxicity"], row["lang_pred"], row["distance"]) for row in found} == {(77, "x", "y", 5)}
+    assert sum(row["taken"] for row in found) == 40 * 60 * 1.5
+
+
 def test_texts_with_letters_stay_when_no_language_is_named(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "123 456", None), (3, None, None), (4, "слова", None)],
                                  "doc_id long, text string, lang string")

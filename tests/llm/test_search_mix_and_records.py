@@ -3,12 +3,13 @@
 import gzip
 import math
 import random
+import time
 import zlib
 
 from touchline.llm.chat import escape, format_conversations, format_turns, parse_turns, unescape
 from touchline.llm.mixing import mix_sources
 from touchline.llm.vector_search import IndexSettings, nearest_by_product, whole_vectors
-from touchline.llm.warc import derive_records, plain_text, record_bytes, unpack_body
+from touchline.llm.warc import derive_records, page_title, plain_text, record_bytes, unpack_body
 
 
 def test_search_equals_brute_force(spark):
@@ -30,6 +31,22 @@ def test_search_equals_brute_force(spark):
     assert nearest_by_product(whole_vectors(table.limit(0), 256), whole_vectors(table, 256), 5).isEmpty()
 
 
+def test_search_is_exact_for_large_and_long_vectors(spark):
+    choose = random.Random(9)
+    for size in (9_000_000, 100_000_000 * 256):
+        vectors = {number: [choose.randrange(-size // 3, size // 3) // 3 for _ in range(3)] for number in range(200)}
+        vectors[7][0] = size // 10 * 3 + 1
+        table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+        if size > 2 ** 32:  # keep the scores within 64 bits
+            table = table.selectExpr("vec_id", "transform(vector, x -> x div 10) AS vector")
+        whole = {row["vec_id"]: row["vector"] for row in table.collect()}
+        found = {(row["query_id"], row["rank"]): (row["score"], row["vec_id"]) for row in nearest_by_product(
+            table, table.where("vec_id < 20"), 4, IndexSettings(pivots=6, rings=4)).collect()}
+        for query in range(20):
+            best = sorted((-sum(a * b for a, b in zip(whole[query], other)), number) for number, other in whole.items() if number != query)
+            assert [found[query, rank] for rank in range(1, 5)] == [(-score, number) for score, number in best[:4]]
+
+
 def test_mix_reaches_its_targets(spark, odd_documents):
     choose = random.Random(8)
     rows = [(number, "w " * choose.randrange(1, 900), "abcd"[min(3, choose.randrange(8))]) for number in range(300)] + [(999, "w " * 7, None)]
@@ -102,3 +119,26 @@ def test_packed_responses_keep_all_headers_and_their_text(spark):
     cut = unpack_body([("content-encoding", "gzip")], gzip.compress(noise)[:30_000])
     assert len(cut) > 20_000 and noise.startswith(cut)
     assert unpack_body([("transfer-encoding", "chunked")], page) == page
+
+
+def test_unclosed_tags_take_linear_time():
+    """Pages made up to hold tags that never end."""
+    for piece in ("<p ", "<title>", "<title ", "<a href='", '<a title="', "<!", "<div <", "<script", "</title "):
+        for read in (plain_text, page_title):
+            seconds = []
+            for repeats in (50_000, 400_000):
+                start = time.perf_counter()
+                read(piece * repeats)
+                read("<b>" + piece * repeats + ">")
+                seconds.append(time.perf_counter() - start)
+            assert seconds[1] < 30 * max(seconds[0], 0.01), piece
+    assert plain_text("a <b>c</b> x < y <p rest") == "a c x < y <p rest"
+    assert page_title("<title lang=en>A &amp; B</TITLE><title>C</title>") == "A & B" and page_title("<title>A") == ""
+
+
+def test_responses_without_an_id_get_different_records(spark):
+    responses = spark.createDataFrame([(None, f"http://x.org/{page}", None, None, b"") for page in range(3)] + [(None, None, None, None, None)],
+                                      "record_id string, target_uri string, date string, payload_digest string, message binary")
+    found = derive_records(responses.union(responses)).collect()
+    assert len(found) == 16 and len({row["record_id"] for row in found}) == 8
+    assert not derive_records(responses.limit(0)).count()

@@ -175,3 +175,19 @@ def test_word_model_follows_its_formula_with_two_words_of_context(spark):
         expected = sum(math.log10(chance(tuple(run[max(0, at - 2):at]), run[at])) for at in range(1, len(run)))
         assert math.isclose(row["score"], expected, rel_tol=1e-9)
     assert found[0]["score"] > found[1]["score"] + 0.5
+
+
+def test_length_alone_changes_no_vote():
+    """Made-up texts of one repeated word, of just under and just over 2,000 words, and varied ones."""
+    assert text_quality.votes("spam " * 1999) == text_quality.votes("spam " * 2000)
+    varied = [f"word{number}" for number in range(5000)]
+    assert text_quality.distinct_share(varied) == text_quality.distinct_share(varied[:50]) == 1
+    assert text_quality.distinct_share(["a"] * 400) == 0.005
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    """Items and documents made up for the test."""
+    items = spark.createDataFrame([(1, "Which river crosses Vienna?"), (2, "so it is"), (3, "a b c d e f g")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Asked: which river crosses Vienna"), (2, "which river crosses old Vienna so it is"),
+                                  (3, "a b c d e f g"), (4, "a b c d e f h")], "doc_id long, text string")
+    assert {(row["doc_id"], row["item_id"]) for row in benchmark_overlaps(docs, items).collect()} == {(1, 1), (3, 3)}

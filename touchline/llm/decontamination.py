@@ -31,7 +31,8 @@ class OverlapSettings:
     """An overlap counts from `min_words` equal words on, or `min_share` of a shorter item.
 
     A replaced word costs `penalty` equal words, so an overlap ends where
-    replacements outweigh what follows.
+    replacements outweigh what follows.  Items shorter than all masks are found where all their words
+    stand unchanged; those of fewer than `least_item_words` are too common to tell a copy and are not sought.
     """
 
     masks: tuple[str, ...] = ("11011011", "1110100011", "1100101011")
@@ -39,6 +40,13 @@ class OverlapSettings:
     min_share: float = 0.8
     penalty: float = 1.0
     context_words: int = 40
+    least_item_words: int = 4
+
+    def item_masks(self, words: int) -> tuple[str, ...]:
+        """The masks for an item of so many words."""
+        if words >= min(map(len, self.masks)):
+            return self.masks
+        return ("1" * words,) if words >= self.least_item_words else ()
 
 
 def plain_words(text: str | None) -> np.ndarray:
@@ -49,10 +57,10 @@ def plain_words(text: str | None) -> np.ndarray:
 def _seeds(words: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of all masked windows."""
     places, hashes = [], []
-    for number, mask in enumerate(masks):
+    for mask in masks:
         count = len(words) - len(mask) + 1
         if count > 0:
-            total = np.full(count, number + 1, dtype=np.uint64)
+            total = np.full(count, int(mask, 2), dtype=np.uint64)
             for offset, used in enumerate(mask):
                 if used == "1":
                     total = total * np.uint64(0xD6E8FEB86659FD93) + words[offset:offset + count]
@@ -64,16 +72,17 @@ def _seeds(words: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.nd
 
 
 def benchmark_seeds(items: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """`seed`, `item_id` and `item_at` of every masked window of the benchmark."""
+    """`seed`, `item_id`, `item_at` and `item_words` (its length) of every masked window of the benchmark."""
 
     def seed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item_id, text in zip(batch["item_id"], batch["text"]):
-                places, hashes = _seeds(plain_words(text), settings.masks)
-                yield pd.DataFrame({"seed": hashes.view(np.int64), "item_id": item_id, "item_at": places})
+                words = plain_words(text)
+                places, hashes = _seeds(words, settings.item_masks(len(words)))
+                yield pd.DataFrame({"seed": hashes.view(np.int64), "item_id": item_id, "item_at": places, "item_words": len(words)})
 
     return (items.where("item_id IS NOT NULL").select("item_id", "text")
-            .mapInPandas(seed, "seed long, item_id long, item_at long"))
+            .mapInPandas(seed, "seed long, item_id long, item_at long, item_words long"))
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
@@ -88,6 +97,9 @@ def _suspects(docs: DataFrame, seeds: DataFrame, settings: OverlapSettings) -> D
     """Stretches of documents around windows that pass the bitmap, with those windows."""
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(seeds))
     widest = max(map(len, settings.masks))
+    # Short items have masks of their own; documents are hashed with those that the benchmark has.
+    short = seeds.where(F.col("item_words") < min(map(len, settings.masks))).select("item_words").distinct().collect()
+    masks = settings.masks + tuple(mask for row in sorted(short) for mask in settings.item_masks(row["item_words"]))
 
     def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bitmap = shared.value
@@ -95,7 +107,7 @@ def _suspects(docs: DataFrame, seeds: DataFrame, settings: OverlapSettings) -> D
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = plain_words(text)
-                places, hashes = _seeds(words, settings.masks)
+                places, hashes = _seeds(words, masks)
                 bits = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
                 passed = np.flatnonzero(bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
                 passed = passed[np.argsort(places[passed], kind="stable")]
@@ -126,8 +138,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame,
 
     `docs` has `doc_id` and `text`, `items` has `item_id` and `text`; other columns are
     ignored.  Returns `doc_id`, `item_id`, `doc_word` (where the overlap starts),
-    `item_word`, `length` and `equal_words`.  Null and empty texts, items shorter
-    than the shortest mask and rows without an id overlap with nothing.
+    `item_word`, `length` and `equal_words`.  Null and empty texts, items of
+    fewer than `least_item_words` words and rows without an id overlap with nothing.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

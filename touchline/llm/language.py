@@ -27,8 +27,8 @@ UNDETERMINED = "und"
 class ProfileSettings:
     """Profiles hold `profile_size` n-grams of up to `longest` characters.
 
-    They are fitted on about `documents_per_language` labelled documents of each
-    language, picked by a hash of their text.  N-grams are counted by a hash of
+    They are fitted on about `documents_per_language` different labelled texts of each
+    language, picked by a hash, so that copies don't weigh in them.  N-grams are counted by a hash of
     `hash_bits` bits.
     """
 
@@ -89,10 +89,10 @@ def fit_profiles(labelled: DataFrame, settings: ProfileSettings = ProfileSetting
     `labelled` has `text` and `lang`; rows where either is null are not used.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("documents"))
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("documents")
     sample = (known.join(F.broadcast(sizes), "lang")
-              .where(pick < settings.documents_per_language * 1_000_000).select("lang", "text"))
+              .where(pick < settings.documents_per_language * 1_000_000).select("lang", "text").distinct())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,11 +113,12 @@ def fit_profiles(labelled: DataFrame, settings: ProfileSettings = ProfileSetting
 
 def identify_languages(docs: DataFrame, profiles: DataFrame,
                        settings: ProfileSettings = ProfileSettings()) -> DataFrame:
-    """`docs` with `lang_pred` and `score`, replacing columns of those names.
+    """`docs` with `lang_pred`, `score` and `distance`, replacing columns of those names.
 
-    `score` (0 to 1) is how much closer the best language is than the second.  A text
-    that is null or has no letters gets `und` and 0.  When there are no profiles, a text
-    with letters gets `und` and a null score.  Equal distances go to the first language
+    `score` (0 to 1) is how much closer the best language is than the second.  `distance` (0 to 1) is
+    how far the text is from the best language; 1 means that they share no n-gram.  A text
+    that is null or has no letters gets `und`, 0 and 1.  When there are no profiles, a text
+    with letters gets `und`, 0 and a null distance.  Equal distances go to the first language
     by name.
     """
     fitted = profiles.orderBy("lang", "place").toPandas()
@@ -126,26 +127,27 @@ def identify_languages(docs: DataFrame, profiles: DataFrame,
     places[fitted["lang"].map(names.index).to_numpy(dtype=int), fitted["gram"].to_numpy(dtype=int)] = fitted["place"]
     shared = docs.sparkSession.sparkContext.broadcast(places)
 
-    def identify(text: str | None) -> tuple[str, float | None]:
+    def identify(text: str | None) -> tuple[str, float, float | None]:
         counts = gram_counts(text, settings)
         if counts is None:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 1.0
         if not names:
-            return UNDETERMINED, None
+            return UNDETERMINED, 0.0, None
         grams = np.flatnonzero(counts)
         grams = grams[np.argsort(-counts[grams], kind="stable")[:settings.document_size]]
         away = np.abs(shared.value[:, grams] - np.arange(len(grams))).sum(axis=1)
         order = np.argsort(away, kind="stable")
+        distance = float(away[order[0]] / (len(grams) * settings.profile_size))
         if len(names) == 1:
-            return names[0], 1.0
+            return names[0], 1.0, distance
         best, second = away[order[:2]]
-        return names[order[0]], float((second - best) / second) if second else 0.0
+        return names[order[0]], float((second - best) / second) if second else 0.0, distance
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, distance double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([identify(text) for text in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([identify(text) for text in texts], columns=["lang_pred", "score", "distance"])
 
-    kept = [name for name in docs.columns if name not in ("lang_pred", "score", "_language")]
+    kept = [name for name in docs.columns if name not in ("lang_pred", "score", "distance", "_language")]
     return docs.withColumn("_language", predict("text")).select(*kept, "_language.*")
 
 

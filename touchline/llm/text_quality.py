@@ -42,13 +42,23 @@ class ScorerSettings:
     hash_bits: int = 16
 
 
+#: Words of each stretch in which different words are counted.
+_STRETCH_WORDS = 200
+
+
+def distinct_share(words: list[str]) -> float:
+    """The share of different words in stretches of equal length over the whole text, so that long texts compare with short ones."""
+    stretches = range(0, len(words), _STRETCH_WORDS)
+    return sum(len(set(words[start:start + _STRETCH_WORDS])) for start in stretches) / len(words)
+
+
 def measures(text: str) -> list[float]:
     """The labellers' measures of a text that is not blank, in the order of `LABELLERS`."""
     words, lines = text.split(), [line.strip() for line in text.split("\n") if line.strip()]
     letters = [len(part) for part in ("".join(filter(str.isupper, text)), "".join(filter(str.isalpha, text)))]
     marks = len(text) - sum(map(str.isspace, text)) - sum(map(str.isalnum, text))
     return [marks / len(text), letters[0] / max(letters[1], 1), sum(len(word) <= 3 for word in words) / len(words),
-            len(set(words)) / len(words) if len(words) < 2000 else 1.0, 1 - len(set(lines)) / len(lines),
+            distinct_share(words), 1 - len(set(lines)) / len(lines),
             sum(line[-1] in ".!?:;\"'" for line in lines) / len(lines), len(words)]
 
 

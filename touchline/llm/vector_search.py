@@ -54,6 +54,18 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors).astype(np.float64)
 
 
+def _whole(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors).astype(np.int64)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole vectors: in floating point, which is faster, where no sum can be rounded."""
+    largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1]
+    if largest < 2 ** 53:
+        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+    return left @ right.T
+
+
 def _levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
     """The vectors with the component that gives each the squared length `longest`."""
     return np.column_stack([vectors, np.sqrt(np.maximum(longest - (vectors ** 2).sum(1), 0))])
@@ -70,18 +82,19 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
 
     Both tables have `vec_id` and `vector` of one length, as whole numbers.  A vector is no result
     of the query with its own id; equal scores go to the smaller `vec_id`.  A query
-    with fewer candidates returns them all.
+    with fewer candidates returns them all.  Scores must fit 64 bits.  Without vectors there are no rows.
     """
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    # Equal vectors are searched once, with as many of their ids as a result can hold.
-    ids = F.slice(F.array_sort(F.collect_set("vec_id")), 1, k + 1)
-    dealt = vectors.groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("deal")).agg(ids.alias("ids"))
-    distinct = materialise(dealt.groupBy("vector").agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")))
-    total, longest = distinct.agg(F.count("*"), F.max(
-        F.aggregate("vector", F.lit(0).cast("long"), lambda sum_, x: sum_ + x * x))).first()
+    # Equal vectors are searched once, with as many of their smallest ids as a result can hold.
+    smallest = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    distinct = materialise(vectors.select("vec_id", "vector").distinct().withColumn("place", smallest).where(F.col("place") <= k + 1)
+                           .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
+    total, longest, width = distinct.agg(F.count("*"), F.max(
+        F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)), F.max(F.size("vector"))).first()
     if not total:
         return empty
+    # Distances between vectors of this length are off by less than this.
+    slack = 8 * np.sqrt(longest * width * np.finfo(float).eps)
     part = F.pmod(F.xxhash64("vector"), F.lit(1_000_000))
     sample = distinct.where(part <= settings.sample_vectors * 1_000_000 / total).orderBy("vector").select("vector").toPandas()
     if sample.empty:
@@ -107,7 +120,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"pivot": rows["pivot"].iloc[:1], "ring": rows["ring"].iloc[:1],
-                             "vectors": [_matrix(rows["vector"]).astype(np.int32).tobytes()],
+                             "vectors": [_whole(rows["vector"]).tobytes()],
                              "ids": [[list(own) for own in rows["ids"]]]})
 
     spread = F.pmod(F.xxhash64("vector", F.lit(2)), F.ceil(F.col("n") / settings.block_vectors))
@@ -124,7 +137,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
             first = np.zeros(gap.shape, dtype=bool)
             np.put_along_axis(first, np.argsort(gap + near * 1e-3, axis=1, kind="stable")[:, :settings.rings], True, axis=1)
             return list(first.T)
-        return list((gap <= radius[:, None] + 1e-3).T)
+        return list((gap <= radius[:, None] + slack).T)
 
     def send(expanding: bool):
         """Rows of (ring, queries in a block) from blocks of queries."""
@@ -142,7 +155,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
                         if own.any():
                             yield pd.DataFrame({"pivot": [sizes["pivot"][place_]], "ring": [sizes["ring"][place_]],
                                                 "query_ids": [found["vec_id"][own].to_numpy()],
-                                                "queries": [_matrix(found["vector"][own]).astype(np.int32).tobytes()]})
+                                                "queries": [_whole(found["vector"][own]).tobytes()]})
         return run
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,9 +164,9 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
             for row in batch.itertuples(index=False):
                 repeats = [len(own) for own in row.ids]
                 vec_ids = np.concatenate([np.asarray(own, dtype=np.int64) for own in row.ids])
-                members = np.frombuffer(row.vectors, np.int32).reshape(len(row.ids), -1).astype(np.float64)
-                wanted = np.frombuffer(row.queries, np.int32).reshape(len(row.query_ids), -1).astype(np.float64)
-                scores = wanted @ members.T
+                members = np.frombuffer(row.vectors, np.int64).reshape(len(row.ids), -1)
+                wanted = np.frombuffer(row.queries, np.int64).reshape(len(row.query_ids), -1)
+                scores = _products(wanted, members)
                 found = []
                 for query_id, own in zip(row.query_ids, scores):
                     own = np.repeat(own, repeats)
@@ -162,7 +175,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
                         usable &= own >= np.partition(own[usable], -k)[-k]
                     best = np.flatnonzero(usable)
                     best = best[np.lexsort((vec_ids[best], -own[best]))][:k]
-                    found.append((np.full(len(best), query_id), vec_ids[best], own[best].astype(np.int64)))
+                    found.append((np.full(len(best), query_id), vec_ids[best], own[best]))
                 yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     def search(asked: DataFrame, expanding: bool) -> DataFrame:

@@ -24,7 +24,7 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(
 _BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol"
                     r"|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"""<[a-zA-Z/!?](?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>|<[a-zA-Z/!?][^>]*>""")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.IGNORECASE), re.compile("</title", re.IGNORECASE)
 _LINK = re.compile(r"""<a\s(?:[^<>"']|"[^"<]*+"|'[^'<]*+')*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -34,9 +34,16 @@ _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
 
 
+def _closed(page: str) -> int:
+    """Where the last tag ends; tags are sought only up to there, so that every search for an end finds one."""
+    return page.rfind(">") + 1
+
+
 def plain_text(page: str) -> str:
-    """The visible text of an HTML page, with a line for each block."""
-    text = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page)))
+    """The visible text of an HTML page, with a line for each block; takes time in proportion to the page."""
+    text = _HIDDEN.sub(" ", page)
+    tags, rest = text[:_closed(text)], text[_closed(text):]
+    text = _TAG.sub("", _BLOCK.sub("\n", tags)) + rest
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -119,13 +126,19 @@ def _link(address: str, found: tuple[str, ...]) -> str | None:
         return None
 
 
+def page_title(page: str) -> str:
+    """What stands between the first `title` tag and the next end of one; empty if there is no such tag or end."""
+    begin = _TITLE.search(page, 0, _closed(page))
+    end = _TITLE_END.search(page, begin.end()) if begin else None
+    return html.unescape(page[begin.end():end.start()]) if end else ""
+
+
 def describe(address: str, status: str, headers: list[tuple[str, str]], source_digest: str, page: str) -> str:
     """The fields of a metadata record."""
-    title = _TITLE.search(page)
     links = filter(None, (_link(address, found) for found in _LINK.findall(page)))
     fields = [("http-status", status), *((f"http-{name}", value) for name, value in headers),
               ("source-payload-digest", source_digest),
-              ("title", html.unescape(title[1]) if title else ""), *(("outlink", link) for link in dict.fromkeys(links))]
+              ("title", page_title(page)), *(("outlink", link) for link in dict.fromkeys(links))]
     return "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields)
 
 
@@ -134,7 +147,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     `responses` has `record_id`, `target_uri`, `date`, `payload_digest` and `message` (the whole HTTP
     response); other columns are ignored.  A null message gives an empty text and no headers; a null
-    digest is computed from the body.  Ids follow from the response's id, so reruns agree.
+    digest is computed from the body.  Ids follow from the response's id, so reruns agree; those
+    of a response without one follow from its address, date and digest.
     """
     columns = ["record_id", "target_uri", "date", "payload_digest", "message"]
     out = ["warc_type", "record_id", "refers_to", "target_uri", "date", "content_type",
@@ -146,10 +160,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
             for source, address, date, source_digest, message in batch[columns].itertuples(index=False):
                 status, headers, body = split_response(message or b"")
                 page, source_digest = decode_body(headers, body), source_digest or digest(body)
+                name = source if source is not None else f"{address} {date} {source_digest}"
                 for kind, mime, content in (
                         ("metadata", "application/warc-fields", describe(address or "", status, headers, source_digest, page)),
                         ("conversion", "text/plain; charset=utf-8", plain_text(page))):
-                    rows.append((kind, f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{source} {kind}')}>", source, address, date, mime,
+                    rows.append((kind, f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name} {kind}')}>", source, address, date, mime,
                                  digest(content.encode("utf-8", "replace")), source_digest, content))
             yield pd.DataFrame(rows, columns=out)
 
