@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from touchline.llm import text_quality
+from touchline.llm import language_model, text_quality
 from touchline.llm.decontamination import benchmark_overlaps, without_benchmark_text
 from touchline.llm.label_model import ABSTAIN, fit_label_model
 from touchline.llm.language import ProfileSettings, fit_profiles, gram_counts, identify_languages
@@ -191,3 +191,17 @@ def test_short_benchmark_items_are_found_whole(spark):
     docs = spark.createDataFrame([(1, "Asked: which river crosses Vienna"), (2, "which river crosses old Vienna so it is"),
                                   (3, "a b c d e f g"), (4, "a b c d e f h")], "doc_id long, text string")
     assert {(row["doc_id"], row["item_id"]) for row in benchmark_overlaps(docs, items).collect()} == {(1, 1), (3, 3)}
+
+
+def test_many_small_ranges_give_the_same_scores_with_few_open_files(spark, monkeypatch):
+    choose = random.Random(12)
+    texts = [" ".join(f"w{int(choose.expovariate(0.05))}" for _ in range(choose.randrange(60))) for _ in range(150)]
+    docs = spark.createDataFrame([(number, text) for number, text in enumerate(texts)], "doc_id long, text string").selectExpr("*", "'x' AS score")
+    one, many = (fit_word_model(docs.where("doc_id < 100"), range_characters=size) for size in (10 ** 9, 200))
+    assert many.bits > 5 and (one.vocabulary, one.pairs) == (many.vocabulary, many.pairs)
+    found = [{row["doc_id"]: tuple(row)[1:] for row in score_texts(docs, model).drop("text").collect()} for model in (one, many)]
+    assert all(np.allclose(found[0][number], found[1][number], rtol=1e-9) for number in range(150))
+    monkeypatch.setattr(language_model, "_OPEN_FILES", 20)
+    words, ends = next(language_model._chunks(iter([texts])))
+    many.log_probabilities(many.numbers(words), ends)
+    assert len(many._maps) <= 20

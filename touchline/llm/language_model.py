@@ -1,9 +1,10 @@
 """An interpolated modified Kneser-Ney word model, counted in Spark and scored from mapped files.
 
-Words and runs of two and three words are counted as sorted arrays of 64-bit hashes.
-Each task sends its sorted counts on by hash range, and each range is merged into
-one file of a folder that all machines mount.  Scoring tasks map these files into
-memory and look up the words of many documents at once.
+Words are numbered in the order of their 64-bit hashes.  Below each word stand the words that
+follow it, in order, and below each such pair the words that follow the pair; so a pair or a run
+of three words needs no hash of its own.  All of it is cut into ranges of words.  Tasks count runs
+and send sorted counts to the run's range, each range is merged into files in a folder that all
+machines mount, and scoring tasks map these files into memory.
 
 A text is its words and one closing mark; all unknown words together are one more
 word of the vocabulary.  The longest context is two words.
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections import OrderedDict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,37 +25,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import join_path, scratch_folder
-from touchline.llm.words import mix, word_hashes
+from touchline.llm.words import word_hashes
 
 #: The hash of the closing mark of each text.
 _END = np.uint64(1)
-#: Words whose counts a task gathers before it sends them on, or looks up at once.
-_CHUNK_WORDS = 1_000_000
-#: Different runs of three words that a task merges before it sends their counts on.
-_HELD_KEYS = 4_000_000
-#: Characters of text for each hash range, which bounds what one merging task holds.
+#: Words that a task looks up at once, and words whose runs it counts before it sends the counts on.
+_CHUNK_WORDS, _HELD_WORDS = 1_000_000, 4_000_000
+#: Characters of text for each range, which bounds what one merging task holds.
 _RANGE_CHARACTERS = 16_000_000
+#: Files that a worker keeps mapped at a time.
+_OPEN_FILES = 256
 
+_COUNTED = "part int, parents binary, words binary, counts binary"
 
-def _unmix(values: np.ndarray) -> np.ndarray:
-    """The inverse of `mix`."""
-    for factor in (0xC4CEB9FE1A85EC53, 0xFF51AFD7ED558CCD):
-        values = (values ^ (values >> np.uint64(33))) * np.uint64(pow(factor, -1, 1 << 64))
-    return values ^ (values >> np.uint64(33))
 
-
-def _chunks(texts: Iterator[pd.Series]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The number of texts, their word hashes one after another, and the place of each end."""
+def _chunks(texts: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word hashes of texts one after another, and the place of each end."""
     words, count = [], 0
     for batch in texts:
         for text in batch:
             words.append(np.append(word_hashes(text), _END))
             count += len(words[-1])
             if count >= _CHUNK_WORDS:
-                yield len(words), np.concatenate(words), np.cumsum([len(own) for own in words]) - 1
+                yield np.concatenate(words), np.cumsum([len(own) for own in words]) - 1
                 words, count = [], 0
     if words:
-        yield len(words), np.concatenate(words), np.cumsum([len(own) for own in words]) - 1
+        yield np.concatenate(words), np.cumsum([len(own) for own in words]) - 1
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -62,36 +60,14 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, os.path.join(folder, name + ".npy"))
 
 
-def _by_range(keys: np.ndarray, counts: np.ndarray, bits: int) -> pd.DataFrame:
-    """One row for each hash range of sorted keys."""
-    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    return pd.DataFrame({"part": range(1 << bits), "keys": [own.tobytes() for own in np.split(keys, edges)],
-                         "counts": [own.astype(np.uint32).tobytes() for own in np.split(counts, edges)]})
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32 by their first bytes, then their second ones and so on, which Spark compresses well."""
+    return values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _merged(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(blocks["keys"]), np.uint64)
-    counts = np.frombuffer(b"".join(blocks["counts"]), np.uint32)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, dtype=int)
-    return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else np.empty(0, dtype=np.int64)
-
-
-def _merged_by_range(counted: Iterator[tuple[np.ndarray, np.ndarray]], bits: int) -> Iterator[pd.DataFrame]:
-    """Ranges of sorted keys with their counts, merged over as many chunks as a task can hold."""
-    held, size = [], 0
-    for keys, counts in counted:
-        held.append((keys.tobytes(), counts.astype(np.uint32).tobytes()))
-        size += len(keys)
-        if size >= _HELD_KEYS:
-            merged = _merged(pd.DataFrame(held, columns=["keys", "counts"]))
-            held, size = [tuple(values.astype(kind).tobytes() for values, kind in zip(merged, (np.uint64, np.uint32)))], len(merged[0])
-            if size >= _HELD_KEYS // 2:
-                yield _by_range(*merged, bits)
-                held, size = [], 0
-    if held:
-        yield _by_range(*_merged(pd.DataFrame(held, columns=["keys", "counts"])), bits)
+def _unpacked(blocks: pd.Series) -> list[np.ndarray]:
+    planes = (np.frombuffer(block, np.uint8).reshape(4, -1) for block in blocks)
+    return [np.ascontiguousarray(own.T).view(np.uint32).ravel().astype(np.int64) for own in planes]
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
@@ -100,39 +76,62 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
 
 
 def _times(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return [int((counts == number).sum()) for number in (1, 2, 3, 4)]
+    """How many counts are 1, 2, 3 and 4, and how many are 3 or more."""
+    return [int((counts == number).sum()) for number in (1, 2, 3, 4)] + [int((counts >= 3).sum())]
 
 
 def discounts(times: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and 3 or more, from how often 1 to 4 occur."""
-    one, two, three, four = (max(float(number), 1.0) for number in times)
+    one, two, three, four = (max(float(number), 1.0) for number in times[:4])
     share = one / (one + 2 * two)
     found = [1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three]
     return np.array([0.0] + [min(max(value, 0.1), number - 0.1) for number, value in enumerate(found, 1)])
 
 
+def _place_in(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in its own sorted stretch of `values`, or -1."""
+    found = np.full(len(wanted), -1)
+    live = np.flatnonzero(low < high)
+    low, high, wanted = low[live], high[live], wanted[live]
+    while len(live):
+        middle = (low + high) >> 1
+        value = values[middle].astype(np.int64)
+        found[live[value == wanted]] = middle[value == wanted]
+        low, high = np.where(value < wanted, middle + 1, low), np.where(value < wanted, high, middle)
+        rest = (value != wanted) & (low < high)
+        live, low, high, wanted = live[rest], low[rest], high[rest], wanted[rest]
+    return found
+
+
+def _stretches(parts: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of the sorted parts with its places."""
+    found, begins = np.unique(parts, return_index=True)
+    for part, begin, end in zip(found.tolist(), begins, [*begins[1:], len(parts)]):
+        yield part, slice(begin, end)
+
+
 @dataclass
 class WordModel:
     """A fitted model: where its arrays lie and its totals.
 
-    `starts` has the number of the first word of each hash range, `pair_starts` that of the first pair.
+    `starts`, `pair_starts` and `triple_starts` have the number of the first word, pair and run of three of each
+    range.  What stands before the first word of a text has the number after the last word.
     """
 
     folder: str
     bits: int
-    texts: int
     tokens: int
     starts: np.ndarray
-    pair_starts: np.ndarray = field(default_factory=lambda: np.zeros(2, dtype=np.int64))
+    pair_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=np.int64))
+    triple_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=np.int64))
     triple_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     spare: float = 1.0
-    _maps: dict = field(default_factory=dict)
+    _maps: OrderedDict = field(default_factory=OrderedDict)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_maps": {}}
+        return self.__dict__ | {"_maps": OrderedDict()}
 
     @property
     def vocabulary(self) -> int:
@@ -142,74 +141,68 @@ class WordModel:
     def pairs(self) -> int:
         return int(self.pair_starts[-1])
 
+    @property
+    def context_starts(self) -> np.ndarray:
+        """`starts`, with the start of a text in the last range."""
+        return np.append(self.starts[:-1], self.starts[-1] + 1)
+
     def array(self, name: str) -> np.ndarray:
-        if name not in self._maps:
+        if name in self._maps:
+            self._maps.move_to_end(name)
+        else:
             self._maps[name] = np.load(os.path.join(self.folder, name + ".npy"), mmap_mode="r")
+            if len(self._maps) > _OPEN_FILES:
+                self._maps.popitem(last=False)
         return self._maps[name]
 
-    def _find(self, kind: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted keys: the range and place of each, or -1 where it is missing."""
-        parts = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
-        places = np.full(len(wanted), -1)
-        edges = np.searchsorted(parts, np.arange((1 << self.bits) + 1))
-        for part in np.unique(parts):
-            own, keys = slice(edges[part], edges[part + 1]), self.array(f"{kind}-keys-{part}")
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted[own]), len(keys) - 1)
-                places[own] = np.where(keys[at] == wanted[own], at, -1)
-        return parts, places
-
-    def _gather(self, name: str, parts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Values at places of sorted ranges; 0 where the place is -1."""
-        found = np.zeros(len(parts), dtype=np.int64)
-        edges = np.searchsorted(parts, np.arange((1 << self.bits) + 1))
-        for part in np.unique(parts):
-            own = slice(edges[part], edges[part + 1])
-            if (places[own] >= 0).any():
-                values = self.array(f"{name}-{part}")
-                found[own] = np.where(places[own] >= 0, values[np.maximum(places[own], 0)], 0)
-        return found
-
-    def _numbers(self, kind: str, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(keys, return_inverse=True)
-        parts, places = self._find(kind, distinct)
-        return np.where(places >= 0, starts[np.minimum(parts, len(starts) - 1)] + places, -1)[back]
-
-    def _values(self, name: str, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(numbers, return_inverse=True)
-        parts = np.maximum(np.searchsorted(starts, distinct, side="right") - 1, 0)
-        parts = np.minimum(parts, len(starts) - 2)
-        return self._gather(name, parts, np.where(distinct >= 0, distinct - starts[parts], -1))[back]
-
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """The number of each word in the vocabulary, or -1."""
-        return self._numbers("word", words, self.starts)
-
-    def word_values(self, name: str, numbers: np.ndarray) -> np.ndarray:
-        """A per-word array's values at vocabulary numbers; 0 for -1."""
-        return self._values(name, numbers, self.starts)
+        wanted, back = np.unique(words, return_inverse=True)
+        found = np.full(len(wanted), -1)
+        for part, own in _stretches((wanted >> np.uint64(64 - self.bits)).astype(np.int64)):
+            if self.starts[part] < self.starts[part + 1]:
+                keys = self.array(f"word-keys-{part}")
+                at = np.minimum(np.searchsorted(keys, wanted[own]), len(keys) - 1)
+                found[own] = np.where(keys[at] == wanted[own], at + self.starts[part], -1)
+        return found[back]
+
+    def _followers(self, kind: str, contexts: np.ndarray, words: np.ndarray, starts: np.ndarray,
+                   own_starts: np.ndarray, values: str | None = None) -> np.ndarray:
+        """The number of each word below its context (or its value in the array `values`), or -1 (or 0) where it is missing."""
+        found = np.full(len(contexts), 0 if values else -1)
+        order = np.argsort(contexts, kind="stable")
+        order = order[(contexts[order] >= 0) & (words[order] >= 0)]
+        parts = np.searchsorted(starts, contexts[order], side="right") - 1
+        for part, own in _stretches(parts):
+            if own_starts[part] == own_starts[part + 1]:
+                continue
+            at, ends = contexts[order[own]] - starts[part], self.array(f"{kind}-ends-{part}")
+            low = np.where(at > 0, ends[np.maximum(at - 1, 0)], 0).astype(np.int64)
+            places = _place_in(self.array(f"{kind}-words-{part}"), low, ends[at].astype(np.int64), words[order[own]])
+            known = places >= 0
+            found[order[own][known]] = self.array(f"{values}-{part}")[places[known]] if values else places[known] + own_starts[part]
+        return found
 
     def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The number of each pair of words, or -1 where it or one of its words is unknown."""
-        found, both = np.full(len(left), -1), (left >= 0) & (right >= 0)
-        if self.pairs and both.any():
-            found[both] = self._numbers("pair", pair_keys(left[both], right[both]), self.pair_starts)
-        return found
-
-    def pair_values(self, name: str, numbers: np.ndarray) -> np.ndarray:
-        """A per-pair array's values at pair numbers; 0 for -1."""
-        return self._values(name, numbers, self.pair_starts)
-
-    def triple_keys(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return mix(pairs.astype(np.uint64) * np.uint64(self.vocabulary + 1) + words.astype(np.uint64))
+        return self._followers("pair", left, right, self.context_starts, self.pair_starts)
 
     def triple_counts(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
         """How often each word follows a pair."""
-        counts, both = np.zeros(len(pairs), dtype=np.int64), (pairs >= 0) & (words >= 0)
-        if both.any():
-            distinct, back = np.unique(self.triple_keys(pairs[both], words[both]), return_inverse=True)
-            counts[both] = self._gather("triple-counts", *self._find("triple", distinct))[back]
-        return counts
+        return self._followers("triple", pairs, words, self.pair_starts, self.triple_starts, "triple-counts")
+
+    def values(self, names: list[str], numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A row for each named array with its values at the numbers; 0 for -1."""
+        found = np.zeros((len(names), len(numbers)), dtype=np.int64)
+        distinct, back = np.unique(numbers, return_inverse=True)
+        at = np.zeros((len(names), len(distinct)), dtype=np.int64)
+        first = int(np.searchsorted(distinct, 0))
+        for part, own in _stretches(np.searchsorted(starts, distinct[first:], side="right") - 1):
+            own = slice(own.start + first, own.stop + first)
+            for row, name in enumerate(names):
+                at[row, own] = self.array(f"{name}-{part}")[distinct[own] - starts[part]]
+        np.take(at, back, axis=1, out=found)
+        return found
 
     def before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The word before each one; the start of a text has the number after the last word."""
@@ -225,32 +218,25 @@ class WordModel:
 
     def log_probabilities(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """log10 of each word's probability after the two words before it."""
+        if not self.pairs:
+            return np.full(len(numbers), -np.log10(self.vocabulary + 1))
         left = self.before(numbers, ends)
-        widths = self.word_values("lefts", numbers)
-        alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / max(self.pairs, 1)
-                 + self.spare / (self.vocabulary + 1))
-        start = left == self.vocabulary
-        known = np.where(start, -1, left)
-        seen = np.where(start, self.texts, self.word_values("middles", known))
-        taken = sum(self.pair_discounts[number] * np.where(start, self.array("start-rights")[number - 1],
-                                                           self.word_values(f"rights-{number}", known))
-                    for number in (1, 2, 3))
+        widths = self.values(["word-lefts"], numbers, self.starts)[0]
+        alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / self.pairs + self.spare / (self.vocabulary + 1))
+        seen, *rights = self.values(["word-middles", *(f"word-rights-{number}" for number in (1, 2, 3))], left, self.context_starts)
+        taken = self.pair_discounts[1:] @ np.stack(rights)
         pairs = self.pair_numbers(left, numbers)
-        counts = self.pair_values("pair-widths", pairs)
+        counts = self.values(["pair-widths"], pairs, self.pair_starts)[0]
         after_one = np.where(seen > 0, (counts - self.pair_discounts[np.minimum(counts, 3)] + taken * alone)
                              / np.maximum(seen, 1), alone)
         earlier = self.pairs_before(pairs, ends)
-        seen = self.pair_values("pair-counts", earlier)
-        taken = sum(self.triple_discounts[number] * self.pair_values(f"pair-rights-{number}", earlier) for number in (1, 2, 3))
+        seen, *rights = self.values(["pair-counts", *(f"pair-rights-{number}" for number in (1, 2, 3))], earlier, self.pair_starts)
+        taken = self.triple_discounts[1:] @ np.stack(rights)
         counts = self.triple_counts(earlier, numbers)
         after_two = (counts - self.triple_discounts[np.minimum(counts, 3)] + taken * after_one) / np.maximum(seen, 1)
         return np.log10(np.where(seen > 0, after_two, after_one))
 
 
-def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix((left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64))
-
-
 def _mounted(folder: str) -> str:
     """The path of a folder that every machine mounts."""
     scheme, _, path = folder.rpartition(":")
@@ -260,7 +246,40 @@ def _mounted(folder: str) -> str:
     return "/" + path.lstrip("/")
 
 
-def fit_word_model(texts: DataFrame, folder: str | None = None) -> WordModel:
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let each finished query remove its shuffle files: its results are in the model's folder by then."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def _by_range(parents: np.ndarray, words: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """A row for each range that has some of the sorted parents; within it they are sent as differences."""
+    rows = []
+    for part, own in _stretches(np.searchsorted(starts, parents, side="right") - 1):
+        steps = np.diff(parents[own] - starts[part], prepend=0)
+        rows.append((part, _packed(steps), _packed(words[own]), _packed(counts[own])))
+    return pd.DataFrame(rows, columns=["part", "parents", "words", "counts"])
+
+
+def _merged(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different runs of a range in order: parent (counted from the range's first), word and count."""
+    parents = np.concatenate([np.cumsum(steps) for steps in _unpacked(blocks["parents"])])
+    keys = parents << 32 | np.concatenate(_unpacked(blocks["words"]))
+    counts = np.concatenate(_unpacked(blocks["counts"]))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate(([len(keys) > 0], keys[1:] != keys[:-1])))
+    keys = keys[first]
+    return keys >> 32, keys & 0xFFFFFFFF, np.add.reduceat(counts, first) if len(first) else counts
+
+
+def fit_word_model(texts: DataFrame, folder: str | None = None, range_characters: int = _RANGE_CHARACTERS) -> WordModel:
     """Count the column `text` of all rows; null texts count as empty.
 
     The arrays go to a new folder below `folder`, else below the session's checkpoint folder.
@@ -270,147 +289,166 @@ def fit_word_model(texts: DataFrame, folder: str | None = None) -> WordModel:
     os.makedirs(folder)
     texts = texts.select("text")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = max(3, int(np.ceil(np.log2(max(size, 1) / _RANGE_CHARACTERS))))
+    bits = max(3, int(np.ceil(np.log2(max(size, 1) / range_characters))))
+    with _shuffles_freed(spark):
+        model = _count_words(texts, folder, bits)
+        if model.tokens:
+            _count_pairs(texts, model)
+            _count_triples(texts, model)
+    return model
+
+
+def _starts(sizes: pd.DataFrame, column: str, ranges: int) -> np.ndarray:
+    """The number of the first entry of each range, and the number of all."""
+    return np.concatenate(([0], np.cumsum(sizes.set_index("part")[column].reindex(range(ranges), fill_value=0))))
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words, _ in _chunks(batch["text"] for batch in batches):
-            yield _by_range(*np.unique(words, return_counts=True), bits)
 
-    def merge_words(blocks: pd.DataFrame) -> pd.DataFrame:
+def _count_words(texts: DataFrame, folder: str, bits: int) -> WordModel:
+    """Number the different words and count each."""
+    half = np.uint64(0xFFFFFFFF)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words, _ in _chunks(batch["text"] for batch in batches):
+            keys, counts = np.unique(words, return_counts=True)
+            parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            yield pd.DataFrame([(part, _packed(keys[own] >> np.uint64(32)), _packed(keys[own] & half), _packed(counts[own]))
+                                for part, own in _stretches(parts)], columns=["part", "parents", "words", "counts"])
+
+    def merge(blocks: pd.DataFrame) -> pd.DataFrame:
         part = blocks["part"].iloc[0]
-        keys, counts = _merged(blocks)
+        upper, lower, counts = (np.concatenate(_unpacked(blocks[name])) for name in ("parents", "words", "counts"))
+        keys, back = np.unique(upper.astype(np.uint64) << np.uint64(32) | lower.astype(np.uint64), return_inverse=True)
+        sums = np.bincount(back, weights=counts).astype(np.int64)
         _save(folder, f"word-keys-{part}", keys)
-        _save(folder, f"word-counts-{part}", counts)
-        closing = int(counts[keys == _END].sum())
-        return pd.DataFrame({"part": [part], "words": [len(keys)], "tokens": [counts.sum()], "texts": [closing]})
-
-    blocks = "part int, keys binary, counts binary"
-    sizes = (texts.mapInPandas(count_words, blocks).groupBy("part")
-             .applyInPandas(merge_words, "part int, words long, tokens long, texts long").toPandas().sort_values("part"))
-    if sizes.empty:
-        for part in range(1 << bits):
-            merge_words(pd.DataFrame({"part": [part], "keys": [b""], "counts": [b""]}))
-        sizes = pd.DataFrame({"words": [0] * (1 << bits), "tokens": 0, "texts": 0})
-    model = WordModel(folder, bits, int(sizes["texts"].sum()), int(sizes["tokens"].sum()),
-                      np.concatenate(([0], np.cumsum(sizes["words"]))))
-    _count_pairs(texts, model)
-    _count_triples(texts, model)
+        _save(folder, f"word-counts-{part}", _narrow(sums))
+        return pd.DataFrame({"part": [part], "words": [len(keys)], "tokens": [sums.sum()]})
+
+    sizes = (texts.mapInPandas(count, _COUNTED).groupBy("part")
+             .applyInPandas(merge, "part int, words long, tokens long").toPandas())
+    model = WordModel(folder, bits, int(sizes["tokens"].sum()), _starts(sizes, "words", 1 << bits))
+    if model.vocabulary >= 2 ** 32 - 1:
+        raise ValueError("the word model numbers at most 2 ** 32 - 2 different words")
     return model
 
 
-def _count_pairs(texts: DataFrame, model: WordModel) -> None:
-    """Count neighbouring words and number the pairs."""
-    bits, folder = model.bits, model.folder
+def _count_runs(texts: DataFrame, model: WordModel, kind: str, starts: np.ndarray,
+                contexts: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pd.DataFrame:
+    """Count each word below its context and save each range's followers; returns a row of totals for each range."""
+    folder = model.folder
 
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words, ends in _chunks(batch["text"] for batch in batches):
+    def sent(runs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        parents, words = (np.concatenate(own) for own in zip(*runs))
+        order = np.lexsort((words, parents))
+        parents, words = parents[order], words[order]
+        first = np.flatnonzero(np.concatenate(([len(words) > 0], (words[1:] != words[:-1]) | (parents[1:] != parents[:-1]))))
+        return _by_range(parents[first], words[first], np.diff(first, append=len(words)), starts)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        runs, held = [], 0
+        for words, ends in _chunks(batch["text"] for batch in batches):
             numbers = model.numbers(words)
-            yield _by_range(*np.unique(pair_keys(model.before(numbers, ends), numbers), return_counts=True), bits)
+            parents = contexts(numbers, ends)
+            runs.append((parents[parents >= 0], numbers[parents >= 0]))
+            held += len(numbers)
+            if held >= _HELD_WORDS:
+                yield sent(runs)
+                runs, held = [], 0
+        if runs:
+            yield sent(runs)
+
+    def merge(blocks: pd.DataFrame) -> pd.DataFrame:
+        part = int(blocks["part"].iloc[0])
+        parents, words, counts = _merged(blocks)
+        width = int(starts[part + 1] - starts[part])
+        _save(folder, f"{kind}-ends-{part}", _narrow(np.cumsum(np.bincount(parents, minlength=width))))
+        _save(folder, f"{kind}-words-{part}", _narrow(words))
+        _save(folder, f"{kind}-counts-{part}", _narrow(counts))
+        if kind == "triple":
+            for number in (1, 2, 3):
+                _save(folder, f"pair-rights-{number}-{part}", _narrow(np.bincount(parents[np.minimum(counts, 3) == number], minlength=width)))
+        return pd.DataFrame({"part": [part], "runs": [len(words)], "times": [_times(counts)]})
 
-    def merge_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
-        part = blocks["part"].iloc[0]
-        keys, counts = _merged(blocks)
-        _save(folder, f"pair-keys-{part}", keys)
-        _save(folder, f"pair-counts-{part}", _narrow(counts))
-        return pd.DataFrame({"part": [part], "pairs": [len(keys)]})
+    return (texts.mapInPandas(count, _COUNTED).groupBy("part")
+            .applyInPandas(merge, "part int, runs long, times array<long>").toPandas())
 
-    sizes = (texts.mapInPandas(count_pairs, "part int, keys binary, counts binary").groupBy("part")
-             .applyInPandas(merge_pairs, "part int, pairs long").toPandas().sort_values("part"))
-    if not sizes.empty:
-        model.pair_starts = np.concatenate(([0], np.cumsum(sizes["pairs"])))
 
+def _ranges(spark: SparkSession, model: WordModel) -> DataFrame:
+    """A row for each range, in tasks of their own."""
+    return spark.range(0, 1 << model.bits, 1, 1 << model.bits)
 
-def _sides(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray, sides: int, times: np.ndarray) -> pd.DataFrame:
-    """Counts by `number * sides + side`, a row for each range of numbers; `times` stands in the first."""
-    found, back = np.unique(keys, return_inverse=True)
-    sums = np.bincount(back, weights=counts, minlength=len(found))
-    edges = np.searchsorted(found, starts[1:-1].astype(np.uint64) * np.uint64(sides))
-    return pd.DataFrame({"part": range(len(edges) + 1), "keys": [own.tobytes() for own in np.split(found, edges)],
-                         "counts": [own.astype(np.uint32).tobytes() for own in np.split(sums, edges)],
-                         "times": [times if not number else times * 0 for number in range(len(edges) + 1)]})
 
+def _count_pairs(texts: DataFrame, model: WordModel) -> None:
+    """Number the pairs of neighbours, and count the different words before each word."""
+    ranges = 1 << model.bits
+    model.pair_starts = _starts(_count_runs(texts, model, "pair", model.context_starts, model.before), "runs", ranges)
 
-def _count_triples(texts: DataFrame, model: WordModel) -> None:
-    """Count runs of three words, and for each pair and each word its different neighbours on either side.
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (part for batch in batches for part in batch["id"]):
+            if model.pair_starts[part] < model.pair_starts[part + 1]:
+                words, counts = np.unique(model.array(f"pair-words-{part}"), return_counts=True)
+                yield _by_range(words.astype(np.int64), words * 0, counts, model.starts)
 
-    A pair that occurs once has one neighbour on each side, so only the others' are sent on.
-    """
-    bits, folder, starts, pair_starts = model.bits, model.folder, model.starts, model.pair_starts
-    blocks = "part int, keys binary, counts binary"
+    def merge(blocks: pd.DataFrame) -> pd.DataFrame:
+        part = int(blocks["part"].iloc[0])
+        _, _, lefts = _merged(blocks)  # every word of the range has one before it
+        _save(model.folder, f"word-lefts-{part}", _narrow(lefts))
+        return pd.DataFrame({"times": [_times(lefts)]})
 
-    def count_triples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for _, words, ends in _chunks(batch["text"] for batch in batches):
-                numbers = model.numbers(words)
-                earlier = model.pairs_before(model.pair_numbers(model.before(numbers, ends), numbers), ends)
-                inner = earlier >= 0
-                yield np.unique(model.triple_keys(earlier[inner], numbers[inner]), return_counts=True)
+    found = (_ranges(texts.sparkSession, model).mapInPandas(count, _COUNTED).groupBy("part")
+             .applyInPandas(merge, "times array<long>").toPandas())
+    times = np.sum(np.stack(found["times"]), axis=0)
+    model.word_discounts = discounts(times)
+    model.spare = float(model.word_discounts[1:] @ times[[0, 1, 4]] / model.pairs)
 
-        yield from _merged_by_range(counted(), bits)
 
-    def merge_triples(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Save a range of triples; pass on (pair, side, count capped at 3) with how often it occurs."""
-        part = blocks["part"].iloc[0]
-        keys, counts = _merged(blocks)
-        _save(folder, f"triple-keys-{part}", keys)
-        _save(folder, f"triple-counts-{part}", _narrow(counts))
-        first, last = (own.astype(np.int64) for own in np.divmod(_unmix(keys), np.uint64(model.vocabulary + 1)))
-        middle = _unmix(model.pair_values("pair-keys", first).view(np.uint64)) & np.uint64(0xFFFFFFFF)
-        second = model.pair_numbers(middle.astype(np.int64), last)
-        often = [model.pair_values("pair-counts", pairs) > 1 for pairs in (first, second)]
-        sides = np.concatenate(((first * 4 + np.minimum(counts, 3))[often[0]], (second * 4)[often[1]])).astype(np.uint64)
-        return _sides(sides, np.ones(len(sides)), pair_starts, 4, np.array(_times(counts) + [0] * 4))
-
-    def merge_pair_sides(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Save the neighbours of a range of pairs; pass on those of their words."""
-        part = int(blocks["part"].iloc[0])
-        keys, counts = _merged(blocks)
-        pairs, side = (keys >> np.uint64(2)).astype(np.int64) - pair_starts[part], keys & np.uint64(3)
-        total, plain = model.array(f"pair-counts-{part}").astype(np.int64), _unmix(model.array(f"pair-keys-{part}"))
-        left, right = plain >> np.uint64(32), plain & np.uint64(0xFFFFFFFF)
-        for number, name in enumerate(("pair-widths", "pair-rights-1", "pair-rights-2", "pair-rights-3")):
-            values = (total == 1).astype(np.int64) if number < 2 else np.zeros(len(total), dtype=np.int64)
-            values[pairs[side == number]] = counts[side == number]
-            if not number:  # nothing comes before the start of a text, so its pairs keep their counts
-                widths = values = np.where(left == model.vocabulary, total, values)
-            _save(folder, f"{name}-{part}", _narrow(values))
-        sides = np.concatenate((left * np.uint64(8) + np.minimum(widths, 3).astype(np.uint64), right * np.uint64(8),
-                                left * np.uint64(8) + np.uint64(4)))
-        times = np.sum(np.stack(blocks["times"]), axis=0) + np.array([0] * 4 + _times(widths))
-        return _sides(sides, np.concatenate((np.ones(2 * len(left)), widths)), starts, 8, times)
-
-    def merge_sides(blocks: pd.DataFrame) -> pd.DataFrame:
+def _count_triples(texts: DataFrame, model: WordModel) -> None:
+    """Count runs of three words, and the different words before each pair."""
+    def pairs_before(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return model.pairs_before(model.pair_numbers(model.before(numbers, ends), numbers), ends)
+
+    ranges = 1 << model.bits
+    found = _count_runs(texts, model, "triple", model.pair_starts, pairs_before)
+    model.triple_starts = _starts(found, "runs", ranges)
+    if len(found):
+        model.triple_discounts = discounts(np.sum(np.stack(found["times"]), axis=0))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How many runs of three end in each pair, from the runs of a range; a range with pairs always sends itself a row."""
+        for part in (part for batch in batches for part in batch["id"]):
+            if model.pair_starts[part] < model.pair_starts[part + 1]:
+                yield pd.DataFrame({"part": [part], "parents": [b""], "words": [b""], "counts": [b""]})
+            if model.triple_starts[part] < model.triple_starts[part + 1]:
+                followers = np.diff(model.array(f"triple-ends-{part}").astype(np.int64), prepend=0)
+                middle = np.repeat(model.array(f"pair-words-{part}").astype(np.int64), followers)
+                keys, counts = np.unique(middle << 32 | model.array(f"triple-words-{part}"), return_counts=True)
+                pairs = model.pair_numbers(keys >> 32, keys & 0xFFFFFFFF)
+                yield _by_range(pairs, pairs * 0, counts, model.pair_starts)
+
+    def merge(blocks: pd.DataFrame) -> pd.DataFrame:
+        """Save how many words come before each pair of a range, and what that gives for the pairs' first words."""
         part = int(blocks["part"].iloc[0])
-        keys, counts = _merged(blocks)
-        words = (keys >> np.uint64(3)).astype(np.int64) - starts[part]
-        side, width = keys & np.uint64(7), int(starts[part + 1] - starts[part])
-        outside = words >= width  # the start of a text, which comes after the last word
-        for number, name in enumerate(("lefts", "rights-1", "rights-2", "rights-3", "middles")):
-            values, own = np.zeros(width, dtype=np.int64), (side == number) & ~outside
-            values[words[own]] = counts[own]
-            _save(folder, f"{name}-{part}", _narrow(values))
-            if not number:
-                lefts = values
-        start = [int(counts[outside & (side == number)].sum()) for number in (1, 2, 3)]
-        return pd.DataFrame({"times": [np.sum(np.stack(blocks["times"]), axis=0)],
-                             "widths": [[*_times(lefts), int((lefts >= 3).sum())]], "start": [start]})
-
-    sums = (texts.mapInPandas(count_triples, blocks).groupBy("part")
-            .applyInPandas(merge_triples, blocks + ", times array<long>").groupBy("part")
-            .applyInPandas(merge_pair_sides, blocks + ", times array<long>").groupBy("part")
-            .applyInPandas(merge_sides, "times array<long>, widths array<long>, start array<long>").toPandas())
-    if sums.empty:
-        _save(folder, "start-rights", np.zeros(3, dtype=np.int64))
-        return
-    widths, times = np.sum(np.stack(sums["widths"]), axis=0), np.sum(np.stack(sums["times"]), axis=0)
-    _save(folder, "start-rights", np.sum(np.stack(sums["start"]), axis=0))
-    model.triple_discounts, model.pair_discounts = discounts(times[:4]), discounts(times[4:])
-    model.word_discounts = discounts(widths[:4])
-    model.spare = float(model.word_discounts[1:] @ widths[[0, 1, 4]] / max(model.pairs, 1))
+        pairs, _, counts = _merged(blocks)
+        widths = np.zeros(int(model.pair_starts[part + 1] - model.pair_starts[part]), dtype=np.int64)
+        widths[pairs] = counts
+        followers = np.diff(model.array(f"pair-ends-{part}").astype(np.int64), prepend=0)
+        first = np.repeat(np.arange(len(followers)), followers)
+        if part == ranges - 1:  # nothing comes before the start of a text, so its pairs keep their counts
+            begins = first == len(followers) - 1
+            widths[begins] = model.array(f"pair-counts-{part}")[begins]
+        _save(model.folder, f"pair-widths-{part}", _narrow(widths))
+        _save(model.folder, f"word-middles-{part}", _narrow(np.bincount(first, weights=widths, minlength=len(followers)).astype(np.int64)))
+        for number in (1, 2, 3):
+            rights = np.bincount(first[np.minimum(widths, 3) == number], minlength=len(followers))
+            _save(model.folder, f"word-rights-{number}-{part}", _narrow(rights))
+        return pd.DataFrame({"times": [_times(widths)]})
+
+    found = (_ranges(texts.sparkSession, model).mapInPandas(count, _COUNTED).groupBy("part")
+             .applyInPandas(merge, "times array<long>").toPandas())
+    model.pair_discounts = discounts(np.sum(np.stack(found["times"]), axis=0))
 
 
 def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
-    """`docs` (with `text`) and `n_tokens`, `n_known`, `base_score` and `score` of each text.
+    """`docs` (with `text`) and `n_tokens`, `n_known`, `base_score` and `score` of each text, replacing such columns.
 
     `score` is the model's log10 probability of the text, and `base_score` that of
     single words with one added to each count.  A null text counts as empty: its
@@ -420,9 +458,9 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for texts, words, ends in _chunks(iter([batch])):
+            for words, ends in _chunks(iter([batch])):
                 numbers = model.numbers(words)
-                counts = model.word_values("word-counts", numbers)
+                counts = model.values(["word-counts"], numbers, model.starts)[0]
                 base = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
                 first = np.concatenate(([0], ends[:-1] + 1))
                 rows.append(pd.DataFrame({
@@ -432,7 +470,8 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
             yield pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(
                 {"n_tokens": [], "n_known": [], "base_score": [], "score": []})
 
-    return docs.withColumn("_scores", score("text")).select(*docs.columns, "_scores.*")
+    kept = [name for name in docs.columns if name.lower() not in ("n_tokens", "n_known", "base_score", "score", "_scores")]
+    return docs.withColumn("_scores", score("text")).select(*kept, "_scores.*")
 
 
 def document_log_probabilities(spark: SparkSession, corpus_dir: str) -> DataFrame:
