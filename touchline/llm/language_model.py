@@ -30,7 +30,7 @@ from touchline.llm.words import word_hashes
 #: The hash of the closing mark of each text.
 _END = np.uint64(1)
 #: Words that a task looks up at once, and words whose runs it counts before it sends the counts on.
-_CHUNK_WORDS, _HELD_WORDS = 1_000_000, 4_000_000
+_CHUNK_WORDS, _HELD_WORDS = 400_000, 2_000_000
 #: Characters of text for each range, which bounds what one merging task holds.
 _RANGE_CHARACTERS = 16_000_000
 #: Files that a worker keeps mapped at a time.
@@ -191,19 +191,21 @@ class WordModel:
         """How often each word follows a pair."""
         return self._followers("triple", pairs, words, self.pair_starts, self.triple_starts, "triple-counts")
 
-    def values(self, names: list[str], numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A row for each named array with its values at the numbers; 0 for -1."""
+    def values(self, names: list[str], numbers: np.ndarray, starts: np.ndarray, filled: np.ndarray) -> np.ndarray:
+        """A row for each named array with its values at sorted numbers; 0 for -1 and in ranges where `filled` doesn't rise."""
         found = np.zeros((len(names), len(numbers)), dtype=np.int64)
-        distinct, back = np.unique(numbers, return_inverse=True)
-        at = np.zeros((len(names), len(distinct)), dtype=np.int64)
-        first = int(np.searchsorted(distinct, 0))
-        for part, own in _stretches(np.searchsorted(starts, distinct[first:], side="right") - 1):
+        first = int(np.searchsorted(numbers, 0))
+        for part, own in _stretches(np.searchsorted(starts, numbers[first:], side="right") - 1):
             own = slice(own.start + first, own.stop + first)
-            for row, name in enumerate(names):
-                at[row, own] = self.array(f"{name}-{part}")[distinct[own] - starts[part]]
-        np.take(at, back, axis=1, out=found)
+            for row, name in enumerate(names if filled[part] < filled[part + 1] else []):
+                found[row, own] = self.array(f"{name}-{part}")[numbers[own] - starts[part]]
         return found
 
+    def word_counts(self, numbers: np.ndarray) -> np.ndarray:
+        """How often each word occurs; 0 for -1."""
+        distinct, back = np.unique(numbers, return_inverse=True)
+        return self.values(["word-counts"], distinct, self.starts, self.starts)[0][back]
+
     def before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The word before each one; the start of a text has the number after the last word."""
         left = np.concatenate(([self.vocabulary], numbers[:-1]))
@@ -220,19 +222,26 @@ class WordModel:
         """log10 of each word's probability after the two words before it."""
         if not self.pairs:
             return np.full(len(numbers), -np.log10(self.vocabulary + 1))
-        left = self.before(numbers, ends)
-        widths = self.values(["word-lefts"], numbers, self.starts)[0]
-        alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / self.pairs + self.spare / (self.vocabulary + 1))
-        seen, *rights = self.values(["word-middles", *(f"word-rights-{number}" for number in (1, 2, 3))], left, self.context_starts)
-        taken = self.pair_discounts[1:] @ np.stack(rights)
-        pairs = self.pair_numbers(left, numbers)
-        counts = self.values(["pair-widths"], pairs, self.pair_starts)[0]
+        rights = lambda kind: [f"{kind}-rights-{number}" for number in (1, 2, 3)]
+        # Different words and pairs are looked up once; the start of a text comes last.
+        distinct, back = np.unique(np.append(numbers, self.vocabulary), return_inverse=True)
+        widths = self.values(["word-lefts"], distinct[:-1], self.starts, self.starts)[0]
+        alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / self.pairs + self.spare / (self.vocabulary + 1))[back[:-1]]
+        seen, *follow = self.values(["word-middles", *rights("word")], distinct, self.context_starts, self.pair_starts)
+        before = np.concatenate((back[-1:], back[:-2]))
+        before[ends[:-1] + 1] = back[-1]
+        seen, taken = seen[before], (self.pair_discounts[1:] @ np.stack(follow))[before]
+        pairs = self.pair_numbers(distinct[before], numbers)
+        distinct, back = np.unique(np.append(pairs, -1), return_inverse=True)
+        counts, times = self.values(["pair-widths", "pair-counts"], distinct, self.pair_starts, self.pair_starts)
+        follow = self.values(rights("pair"), distinct, self.pair_starts, self.triple_starts)
+        counts = counts[back[:-1]]
         after_one = np.where(seen > 0, (counts - self.pair_discounts[np.minimum(counts, 3)] + taken * alone)
                              / np.maximum(seen, 1), alone)
-        earlier = self.pairs_before(pairs, ends)
-        seen, *rights = self.values(["pair-counts", *(f"pair-rights-{number}" for number in (1, 2, 3))], earlier, self.pair_starts)
-        taken = self.triple_discounts[1:] @ np.stack(rights)
-        counts = self.triple_counts(earlier, numbers)
+        before = np.concatenate((back[-1:], back[:-2]))
+        before[ends[:-1] + 1] = back[-1]
+        seen, taken = times[before], (self.triple_discounts[1:] @ follow)[before]
+        counts = self.triple_counts(distinct[before], numbers)
         after_two = (counts - self.triple_discounts[np.minimum(counts, 3)] + taken * after_one) / np.maximum(seen, 1)
         return np.log10(np.where(seen > 0, after_two, after_one))
 
@@ -336,12 +345,14 @@ def _count_runs(texts: DataFrame, model: WordModel, kind: str, starts: np.ndarra
     """Count each word below its context and save each range's followers; returns a row of totals for each range."""
     folder = model.folder
 
-    def sent(runs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    def sent(runs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
         parents, words = (np.concatenate(own) for own in zip(*runs))
-        order = np.lexsort((words, parents))
-        parents, words = parents[order], words[order]
-        first = np.flatnonzero(np.concatenate(([len(words) > 0], (words[1:] != words[:-1]) | (parents[1:] != parents[:-1]))))
-        return _by_range(parents[first], words[first], np.diff(first, append=len(words)), starts)
+        runs.clear()
+        for begin in range(0, int(starts[-1]), 1 << 31):  # contexts that fit 64 bits together with a word
+            own = slice(None) if starts[-1] <= 1 << 31 else (parents >= begin) & (parents < begin + (1 << 31))
+            keys = np.sort(parents[own] - begin << 32 | words[own])
+            first = np.flatnonzero(np.concatenate(([len(keys) > 0], keys[1:] != keys[:-1])))
+            yield _by_range((keys[first] >> 32) + begin, keys[first] & 0xFFFFFFFF, np.diff(first, append=len(keys)), starts)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs, held = [], 0
@@ -351,10 +362,10 @@ def _count_runs(texts: DataFrame, model: WordModel, kind: str, starts: np.ndarra
             runs.append((parents[parents >= 0], numbers[parents >= 0]))
             held += len(numbers)
             if held >= _HELD_WORDS:
-                yield sent(runs)
-                runs, held = [], 0
+                yield from sent(runs)
+                held = 0
         if runs:
-            yield sent(runs)
+            yield from sent(runs)
 
     def merge(blocks: pd.DataFrame) -> pd.DataFrame:
         part = int(blocks["part"].iloc[0])
@@ -460,7 +471,7 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
             rows = []
             for words, ends in _chunks(iter([batch])):
                 numbers = model.numbers(words)
-                counts = model.values(["word-counts"], numbers, model.starts)[0]
+                counts = model.word_counts(numbers)
                 base = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
                 first = np.concatenate(([0], ends[:-1] + 1))
                 rows.append(pd.DataFrame({
