@@ -1,7 +1,9 @@
-"""Who passes to whom within a team."""
+"""Who passes to whom within a team, and who its passing runs through."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,3 +26,33 @@ def pass_network(chains: DataFrame) -> DataFrame:
         text_is("type", "pass") & succeeded("outcome_type") & (F.col("receiver_id") != F.col("player_id")))
     return (passes.groupBy("match_id", "team_id", F.col("player_id").alias("passer_id"), "receiver_id")
                   .agg(F.count(F.lit(1)).alias("passes")))
+
+
+#: The share of a player's weight that moves on with the passes; the rest is spread evenly.
+PASSED_ON = 0.85
+
+
+def _weights(passes: np.ndarray) -> np.ndarray:
+    """The players' weights in one network, from the passes of each (row) to each (column)."""
+    players, made = len(passes), passes.sum(axis=1, keepdims=True)
+    shares = np.where(made > 0, passes / np.maximum(made, 1), 1 / players)
+    return np.linalg.solve(np.eye(players) - PASSED_ON * shares.T, np.full(players, (1 - PASSED_ON) / players))
+
+
+def network_centrality(passes: DataFrame) -> DataFrame:
+    """The weight of each player in the passing network of each match and team; a team's weights sum to 1.
+
+    ``passes`` are ``pass_network`` rows.  A player's weight is a small equal share, plus most of the weight of
+    those who passed to the player, in proportion to their passes.  The weight of players who made no pass is
+    spread evenly.  Networks are as small as a squad, so each is solved directly; those of a match share a task.
+    """
+    def solve(match: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for team_id, own in match.groupby("team_id"):
+            players = np.unique(own[["passer_id", "receiver_id"]])
+            counts = np.zeros((len(players), len(players)))
+            np.add.at(counts, (np.searchsorted(players, own["passer_id"]), np.searchsorted(players, own["receiver_id"])), own["passes"])
+            rows.append(pd.DataFrame({"match_id": own["match_id"].iloc[0], "team_id": team_id, "player_id": players, "centrality": _weights(counts)}))
+        return pd.concat(rows)
+
+    return passes.groupBy("match_id").applyInPandas(solve, "match_id bigint, team_id bigint, player_id bigint, centrality double")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.config import scratch_folder
 from touchline.operators import facts as fact_ops
-from touchline.operators import (forecast, game_state, impact, legacy, metrics, network, playing_time, possession_value,
-                                 quality, reports, seasons, similarity, spatial, threat, xg)
+from touchline.operators import (attacks, forecast, game_state, impact, legacy, metrics, network, playing_time,
+                                 possession_value, quality, reports, seasons, similarity, spatial, styles, threat, xg)
 from touchline.plans.models import MatchModels
 from touchline.sources.sinks import materialise, write_table
 from touchline.sources.tables import read_sources
@@ -456,3 +456,19 @@ def score_possession_value(spark: SparkSession, source_dir: str, table_root: str
 def fast_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shots within 15 seconds of winning the ball."""
     return impact.fast_breaks(models(spark, source_dir).stage_events)
+
+
+def attack_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone sequences that recur in a team's possession chains before a shot."""
+    return attacks.attack_patterns(materialise(attacks.attack_sequences(models(spark, source_dir).possession_chains)))
+
+
+def network_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weight of each player in the passing network of each match."""
+    return network.network_centrality(pass_network(spark, source_dir))
+
+
+def playing_styles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The teams of all seasons in six groups by where on the pitch they have the ball."""
+    m = models(spark, source_dir)
+    return styles.playing_styles(styles.touch_profiles(m.stage_events, m.match_dim))
