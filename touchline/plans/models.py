@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from touchline.operators import dimensions, facts, metrics, possession, staging, tags, zones
+from touchline.operators import dimensions, distributions, facts, metrics, possession, staging, tags, zones
 from touchline.sources.tables import Sources
 
 # The seven models published as views and the six written as tables.
@@ -118,5 +118,9 @@ class MatchModels:
     def player_match_summary(self) -> DataFrame:
         return metrics.player_match_summary(self.event_facts)
 
+    @cached_property
+    def metric_value_counts(self) -> DataFrame:
+        return distributions.metric_value_counts(self.player_match_summary)
+
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
