@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.config import scratch_folder
 from touchline.operators import facts as fact_ops
-from touchline.operators import (attacks, forecast, game_state, impact, legacy, metrics, network, playing_time,
-                                 possession_value, quality, reports, seasons, similarity, spatial, styles, threat, xg)
+from touchline.operators import (attacks, forecast, game_state, impact, legacy, metrics, network, outlook,
+                                 playing_time, possession_value, quality, ratings, reports, seasons, similarity, spatial, styles, threat, xg)
 from touchline.plans.models import MatchModels
 from touchline.sources.sinks import materialise, write_table
 from touchline.sources.tables import read_sources
@@ -440,6 +440,17 @@ def match_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.match_forecast(materialise(models(spark, source_dir).match_dim))
 
 
+def season_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of every final position for each team of a competition season."""
+    return outlook.season_outlook(materialise(models(spark, source_dir).match_dim))
+
+
+def player_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals each player adds per 90 minutes, allowing for team-mates and opponents."""
+    m = models(spark, source_dir)
+    return ratings.player_ratings(m.stage_events, playing_time.player_minutes(m.stage_events, m.sources.event_qualifiers))
+
+
 def similar_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten players most similar in playing style to each player."""
     profiles = materialise(similarity.style_profiles(models(spark, source_dir).player_match_summary))
