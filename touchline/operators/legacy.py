@@ -19,6 +19,9 @@ LEGACY_LIST_COLUMNS = ["matchId", "eventId", "teamId", "main_type", "outcomeType
                        "minute", "second", "x", "y", "endX", "endY", "qualifier_type",
                        "satisfied_types"]
 
+# Largest lookup that is searched as a map: a map is read from its start for every id.
+MAPPED_TYPES = 500
+
 
 def _key_cond(a: DataFrame, b: DataFrame, prefix: str):
     return ((a["matchId"] == b[f"{prefix}matchId"]) & (a["eventId"] == b[f"{prefix}eventId"])
@@ -114,14 +117,21 @@ def minute_timeline(tag_lists: DataFrame, match_id: int, minute: int) -> DataFra
                      .orderBy(F.col("minute").asc(), F.col("second").asc_nulls_last()))
 
 
-def named_id_lists(rows: DataFrame, text: str, event_types: DataFrame) -> DataFrame:
+def named_id_lists(rows: DataFrame, text: str, event_types: DataFrame, mapped_types: int = MAPPED_TYPES) -> DataFrame:
     """``rows`` with the ``type_ids`` of a JSON list in column ``text`` and their ``type_names``, in order.
 
     An id that the lookup does not hold has a NULL name; a NULL text gives two NULLs.
-    Each distinct text is read and named once, however many rows carry it.
+    A lookup of up to ``mapped_types`` rows goes to the rows as one map, so that they are not shuffled.
+    With a larger one, each distinct text is read and named once, however many rows carry it.
     """
-    names = event_types.groupBy(F.col("event_type_id").alias("type_id")).agg(F.min("event_type").alias("type_name"))
+    names = (event_types.where("event_type_id IS NOT NULL")
+             .groupBy(F.col("event_type_id").alias("type_id")).agg(F.min("event_type").alias("type_name")))
     ids = parse_id_list(F.col(text), "[]")
+    if event_types.count() <= mapped_types:
+        lookup = names.agg(F.map_from_entries(F.collect_list(F.struct("type_id", "type_name")))).scalar()
+        return (rows.withColumn("type_ids", ids).withColumn("_lookup", lookup)
+                .withColumn("type_names", F.transform("type_ids", lambda item: F.try_element_at("_lookup", item)))
+                .drop("_lookup"))
     items = rows.select(text).distinct().select(F.col(text).alias("listed"), F.posexplode(ids).alias("place", "type_id"))
     named = (items.join(names, "type_id", "left").groupBy("listed")
              .agg(F.sort_array(F.collect_list(F.struct("place", "type_name"))).getField("type_name").alias("found")))
