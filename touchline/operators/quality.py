@@ -40,8 +40,12 @@ RELATIONSHIP_CHECKS = [
 ]
 
 def not_null_failures(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """One row per column: how many rows hold NULL there (single pass)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    """One row per column: how many rows hold NULL there (single pass).
+
+    Rows without a NULL are dropped first. Spark does so below the joins of `df`, so that only the others are joined.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    counts = df.where(missing).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
     return counts.selectExpr(
         f"'{table}' as table_name",

@@ -15,9 +15,6 @@ from touchline.functions.pitch import GRID_X, GRID_Y, PITCH_LENGTH, clamp, pitch
 from touchline.operators.facts import FACT_COLUMNS_ORDER
 from touchline.operators.joins import broadcast_if_small
 
-# Row bound for broadcasting a dimension built from the match listings.
-LISTING_DIM_BROADCAST_MAX_ROWS = 2_000_000
-
 ZONE_COLUMNS = [
     "match_id", "event_id", "team_id", "player_id", "minute", "second", "main_type",
     "outcome_type", "possessing_team_id", "possession_chain", "x", "y", "end_x", "end_y",
@@ -28,8 +25,7 @@ ZONE_COLUMNS = [
 
 def event_zones(facts: DataFrame, match_dim: DataFrame) -> DataFrame:
     """Bins, zone labels and thirds for every fact row (one per match_dim match)."""
-    md = broadcast_if_small(match_dim.select(F.col("match_id").alias("md_match_id"), "home_team_id"),
-                            LISTING_DIM_BROADCAST_MAX_ROWS)
+    md = broadcast_if_small(match_dim.select(F.col("match_id").alias("md_match_id"), "home_team_id"))
     joined = facts.join(md, facts["match_id"] == md["md_match_id"], "left")
     cx, cy = clamp("x"), clamp("y")
     cex, cey = clamp("end_x"), clamp("end_y")
@@ -60,18 +56,18 @@ def enriched_events(facts: DataFrame, match_dim: DataFrame, player_dim: DataFram
     player spelt two ways doubles its events, as the dimensions define.
 
     The match and team dimensions come from the listings and are broadcast
-    after a row-count check, so the club that plays a fifth of the matches
+    after a check of their size, so the club that plays a fifth of the matches
     never concentrates in one join partition.  The player dimension grows
     with the event feed; its join is left to adaptive execution, which
     broadcasts it when small and splits skewed partitions otherwise.
     """
     md = broadcast_if_small(match_dim.select(
         F.col("match_id").alias("md_match_id"), "match_date", "competition_name", "season_name",
-        "home_team_id", "away_team_id", "home_score", "away_score"), LISTING_DIM_BROADCAST_MAX_ROWS)
+        "home_team_id", "away_team_id", "home_score", "away_score"))
     pd_ = player_dim.select(F.col("player_id").alias("pd_player_id"), "primary_position",
                             "preferred_foot")
     td = broadcast_if_small(team_dim.select(F.col("team_id").alias("td_team_id"), "team_name",
-                                            "team_country"), LISTING_DIM_BROADCAST_MAX_ROWS)
+                                            "team_country"))
     out = facts.join(md, facts["match_id"] == md["md_match_id"], "left")
     out = out.join(pd_, out["player_id"] == pd_["pd_player_id"], "left")
     out = out.join(td, out["team_id"] == td["td_team_id"], "left")
