@@ -205,3 +205,16 @@ def test_many_small_ranges_give_the_same_scores_with_few_open_files(spark, monke
     words, ends = next(language_model._chunks(iter([texts])))
     many.log_probabilities(many.numbers(words), ends)
     assert len(many._maps) <= 20
+
+
+def test_word_model_reads_the_header_of_each_file_once(spark, monkeypatch):
+    model = fit_word_model(spark.createDataFrame([("a b c a b d",), ("b c a",)], "text string"))
+    monkeypatch.setattr(language_model, "_OPEN_FILES", 1)
+    read, load = [], np.load
+    monkeypatch.setattr(np, "load", lambda path, **options: read.append(path) or load(path, **options))
+    words, ends = next(language_model._chunks(iter([["a b c", "c a x", ""]])))
+    first, again = (model.log_probabilities(model.numbers(words), ends) for _ in range(2))
+    assert (first == again).all() and len(read) == len(set(read)) > 1
+    numbers = np.array([5, -1, 5, 2 ** 62, 0, -1])
+    assert all((own == wanted).all() for own, wanted in
+               zip(language_model._distinct(numbers), np.unique(numbers, return_inverse=True)))

@@ -16,7 +16,6 @@ import os
 import uuid
 from collections import OrderedDict
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import join_path, scratch_folder
 from touchline.llm.words import word_hashes
+from touchline.sources.sinks import shuffles_freed
 
 #: The hash of the closing mark of each text.
 _END = np.uint64(1)
@@ -88,6 +88,24 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.array([0.0] + [min(max(value, 0.1), number - 0.1) for number, value in enumerate(found, 1)])
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The places of numbers from 0 in rising order; numpy sorts numbers far faster than it sorts their places."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of numbers from -1 in rising order, and where each number stands among them."""
+    order = _order(numbers + 1)
+    ordered = numbers[order]
+    first = np.concatenate((np.ones(len(ordered[:1]), dtype=bool), ordered[1:] != ordered[:-1]))
+    back = np.empty(len(numbers), dtype=np.int64)
+    back[order] = np.cumsum(first) - 1
+    return ordered[first], back
+
+
 def _place_in(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in its own sorted stretch of `values`, or -1."""
     found = np.full(len(wanted), -1)
@@ -96,9 +114,10 @@ def _place_in(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.
     while len(live):
         middle = (low + high) >> 1
         value = values[middle].astype(np.int64)
-        found[live[value == wanted]] = middle[value == wanted]
-        low, high = np.where(value < wanted, middle + 1, low), np.where(value < wanted, high, middle)
-        rest = (value != wanted) & (low < high)
+        same, less = value == wanted, value < wanted
+        found[live[same]] = middle[same]
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        rest = np.flatnonzero(~same & (low < high))
         live, low, high, wanted = live[rest], low[rest], high[rest], wanted[rest]
     return found
 
@@ -129,9 +148,10 @@ class WordModel:
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     spare: float = 1.0
     _maps: OrderedDict = field(default_factory=OrderedDict)
+    _layouts: dict = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_maps": OrderedDict()}
+        return self.__dict__ | {"_maps": OrderedDict(), "_layouts": {}}
 
     @property
     def vocabulary(self) -> int:
@@ -150,7 +170,14 @@ class WordModel:
         if name in self._maps:
             self._maps.move_to_end(name)
         else:
-            self._maps[name] = np.load(os.path.join(self.folder, name + ".npy"), mmap_mode="r")
+            path = os.path.join(self.folder, name + ".npy")
+            if name in self._layouts:  # reading a file's header takes longer than mapping it
+                mapped = np.memmap(path, mode="r", **self._layouts[name])
+            else:
+                mapped = np.load(path, mmap_mode="r")
+                if isinstance(mapped, np.memmap):
+                    self._layouts[name] = {"dtype": mapped.dtype, "offset": mapped.offset, "shape": mapped.shape}
+            self._maps[name] = mapped.view(np.ndarray)
             if len(self._maps) > _OPEN_FILES:
                 self._maps.popitem(last=False)
         return self._maps[name]
@@ -170,8 +197,8 @@ class WordModel:
                    own_starts: np.ndarray, values: str | None = None) -> np.ndarray:
         """The number of each word below its context (or its value in the array `values`), or -1 (or 0) where it is missing."""
         found = np.full(len(contexts), 0 if values else -1)
-        order = np.argsort(contexts, kind="stable")
-        order = order[(contexts[order] >= 0) & (words[order] >= 0)]
+        order = np.flatnonzero((contexts >= 0) & (words >= 0))
+        order = order[_order(contexts[order])]
         parts = np.searchsorted(starts, contexts[order], side="right") - 1
         for part, own in _stretches(parts):
             if own_starts[part] == own_starts[part + 1]:
@@ -203,7 +230,7 @@ class WordModel:
 
     def word_counts(self, numbers: np.ndarray) -> np.ndarray:
         """How often each word occurs; 0 for -1."""
-        distinct, back = np.unique(numbers, return_inverse=True)
+        distinct, back = _distinct(numbers)
         return self.values(["word-counts"], distinct, self.starts, self.starts)[0][back]
 
     def before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -224,7 +251,7 @@ class WordModel:
             return np.full(len(numbers), -np.log10(self.vocabulary + 1))
         rights = lambda kind: [f"{kind}-rights-{number}" for number in (1, 2, 3)]
         # Different words and pairs are looked up once; the start of a text comes last.
-        distinct, back = np.unique(np.append(numbers, self.vocabulary), return_inverse=True)
+        distinct, back = _distinct(np.append(numbers, self.vocabulary))
         widths = self.values(["word-lefts"], distinct[:-1], self.starts, self.starts)[0]
         alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / self.pairs + self.spare / (self.vocabulary + 1))[back[:-1]]
         seen, *follow = self.values(["word-middles", *rights("word")], distinct, self.context_starts, self.pair_starts)
@@ -232,7 +259,7 @@ class WordModel:
         before[ends[:-1] + 1] = back[-1]
         seen, taken = seen[before], (self.pair_discounts[1:] @ np.stack(follow))[before]
         pairs = self.pair_numbers(distinct[before], numbers)
-        distinct, back = np.unique(np.append(pairs, -1), return_inverse=True)
+        distinct, back = _distinct(np.append(pairs, -1))
         counts, times = self.values(["pair-widths", "pair-counts"], distinct, self.pair_starts, self.pair_starts)
         follow = self.values(rights("pair"), distinct, self.pair_starts, self.triple_starts)
         counts = counts[back[:-1]]
@@ -255,18 +282,6 @@ def _mounted(folder: str) -> str:
     return "/" + path.lstrip("/")
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let each finished query remove its shuffle files: its results are in the model's folder by then."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 def _by_range(parents: np.ndarray, words: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
     """A row for each range that has some of the sorted parents; within it they are sent as differences."""
     rows = []
@@ -299,7 +314,7 @@ def fit_word_model(texts: DataFrame, folder: str | None = None, range_characters
     texts = texts.select("text")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = max(3, int(np.ceil(np.log2(max(size, 1) / range_characters))))
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         model = _count_words(texts, folder, bits)
         if model.tokens:
             _count_pairs(texts, model)

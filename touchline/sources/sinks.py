@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.config import checkpoint_root, join_path, warehouse_root
+from touchline.config import checkpoint_root, join_path, scratch_folder, warehouse_root
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -60,3 +63,24 @@ def materialise(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Like ``materialise``, but as a Parquet table: for large or wide rows, a small part of a checkpoint's size."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, "copy")
+    with shuffles_freed(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let each finished query remove its shuffle files: for queries whose results are in a folder by then."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
