@@ -44,6 +44,15 @@ def build_session(master: str = "local[*]", app_name: str = "touchline",
     return builder.getOrCreate()
 
 
+def share_match_partitioning(spark: SparkSession) -> None:
+    """Let a partitioning on the match id serve the session's joins on the match id and further keys.
+
+    Without it Spark shuffles both sides of each such join again, whoever made the session.
+    """
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

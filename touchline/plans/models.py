@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from touchline.config import share_match_partitioning
 from touchline.operators import dimensions, distributions, facts, metrics, possession, staging, tags, zones
 from touchline.sources.tables import Sources
 
@@ -33,6 +34,7 @@ class MatchModels:
     def __init__(self, sources: Sources, event_facts: DataFrame | None = None,
                  overrides: dict[str, DataFrame] | None = None):
         self.sources = sources
+        share_match_partitioning(sources.event_main.sparkSession)
         if event_facts is not None:
             self.__dict__["event_facts"] = event_facts
         for name, df in (overrides or {}).items():
@@ -48,8 +50,8 @@ class MatchModels:
 
     # The event-side inputs hashed once on the match id.  Every join, window
     # and aggregate of the fact pipeline has the match id among its keys, so
-    # with spark.sql.requireAllClusterKeysForCoPartition=false these three
-    # shuffles are the only ones the fact and the match summaries need.
+    # with ``share_match_partitioning`` these three shuffles are the only ones
+    # the fact and the match summaries need.
     @cached_property
     def events_by_match(self) -> DataFrame:
         return self.stage_events.repartition("match_id")
