@@ -1,6 +1,7 @@
 """How often the models move and store the rows of the feed."""
 
 from feeds import event_row, feed
+from touchline.plans.build import build_models
 from touchline.plans.models import MatchModels
 
 
@@ -22,3 +23,12 @@ def test_the_fact_moves_each_input_once_in_any_session(spark):
             spark.conf.set(name, value)
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 5  # events with all columns, as keys, and as keys with types; both tag tables
+
+
+def test_a_full_build_makes_no_checkpoint_of_the_fact(spark, tmp_path, monkeypatch):
+    def checkpoint(df, *args, **options):
+        raise AssertionError(f"checkpoint of {df.columns}")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", checkpoint)
+    rows = {row["model"]: row["rows"] for row in build_models(spark, _small_feed(spark), str(tmp_path)).collect()}
+    assert rows["event_facts"] == rows["enriched_events"] == rows["team_match_summary"] == 1
