@@ -1,6 +1,9 @@
 """How often the models move and store the rows of the feed."""
 
+import re
+
 from feeds import event_row, feed
+from touchline.plans import models
 from touchline.plans.build import build_models
 from touchline.plans.models import MatchModels
 
@@ -25,6 +28,17 @@ def test_the_fact_moves_each_input_once_in_any_session(spark):
     assert plan.count("Exchange hashpartitioning") == 5  # events with all columns, as keys, and as keys with types; both tag tables
 
 
+def test_partitions_follow_the_rows_of_the_feed(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 2)
+    events = [event_row(matchId=i, id=i, eventId=1, teamId=1, type="Pass") for i in range(3 * cores)]
+    large = MatchModels(feed(spark, events, id_lists=[(i, 1, 1, i, "{0}") for i in range(3 * cores)]))
+    shuffles = re.findall(r"Exchange hashpartitioning\(\w+#\d+L, (\d+)\)", large.event_facts_draft._jdf.queryExecution().executedPlan().toString())
+    assert set(shuffles) == {str(3 * cores)}
+    assert large.event_facts_draft.where("satisfied_types[0] = 'touches'").count() == 3 * cores
+    assert MatchModels(_small_feed(spark)).match_partitions is None
+
+
 def test_a_full_build_makes_no_checkpoint_of_the_fact(spark, tmp_path, monkeypatch):
     def checkpoint(df, *args, **options):
         raise AssertionError(f"checkpoint of {df.columns}")

@@ -8,14 +8,19 @@ their shuffles within one query.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.config import share_match_partitioning
 from touchline.operators import dimensions, distributions, facts, metrics, possession, staging, tags, zones
+from touchline.sources.schemas import EVENT_SIDE_SOURCES
 from touchline.sources.tables import Sources
 
+# Event-side rows of one partition: few enough to be sorted in a task's share of the memory.
+ROWS_PER_PARTITION = 500_000
+
 # The seven models published as views and the six written as tables.
 VIEW_MODELS = ["stage_events", "stage_matches", "qualifier_tags", "satisfied_tags",
                "possession_chains", "event_facts", "event_zones"]
@@ -48,21 +53,35 @@ class MatchModels:
     def stage_matches(self) -> DataFrame:
         return staging.stage_matches(self.sources.monthly_matches)
 
+    @cached_property
+    def match_partitions(self) -> int | None:
+        """Partitions for the event-side rows by match, or None for a feed that the session's own number suits.
+
+        The session's number is fixed, and Spark merges partitions by their compressed size, a small
+        part of what their rows take while they are sorted; so the number follows the rows instead.
+        """
+        inputs = [getattr(self.sources, name).select(F.lit(1)) for name in EVENT_SIDE_SOURCES]
+        needed = -(-reduce(DataFrame.unionAll, inputs).count() // ROWS_PER_PARTITION)
+        return needed if needed > self.sources.event_main.sparkSession.sparkContext.defaultParallelism else None
+
+    def _by_match(self, df: DataFrame, match_id: str) -> DataFrame:
+        return df.repartition(*filter(None, [self.match_partitions]), match_id)
+
     # The event-side inputs hashed once on the match id.  Every join, window
     # and aggregate of the fact pipeline has the match id among its keys, so
     # with ``share_match_partitioning`` these three shuffles are the only ones
     # the fact and the match summaries need.
     @cached_property
     def events_by_match(self) -> DataFrame:
-        return self.stage_events.repartition("match_id")
+        return self._by_match(self.stage_events, "match_id")
 
     @cached_property
     def qualifiers_by_match(self) -> DataFrame:
-        return self.sources.event_qualifiers.repartition("matchId")
+        return self._by_match(self.sources.event_qualifiers, "matchId")
 
     @cached_property
     def id_lists_by_match(self) -> DataFrame:
-        return self.sources.satisfied_event_types.repartition("matchId")
+        return self._by_match(self.sources.satisfied_event_types, "matchId")
 
     @cached_property
     def qualifier_tags(self) -> DataFrame:
