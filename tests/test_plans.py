@@ -39,6 +39,17 @@ def test_partitions_follow_the_rows_of_the_feed(spark, monkeypatch):
     assert MatchModels(_small_feed(spark)).match_partitions is None
 
 
+def test_enriched_rows_are_not_moved_by_player(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = MatchModels(_small_feed(spark)).enriched_events._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert re.search(r"BroadcastHashJoin \[player_id#", plan) and not re.search(r"SortMergeJoin \[player_id#", plan)
+
+
 def test_a_full_build_makes_no_checkpoint_of_the_fact(spark, tmp_path, monkeypatch):
     def checkpoint(df, *args, **options):
         raise AssertionError(f"checkpoint of {df.columns}")

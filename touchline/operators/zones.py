@@ -55,17 +55,15 @@ def enriched_events(facts: DataFrame, match_dim: DataFrame, player_dim: DataFram
     Every matching dimension row yields a row, so a match listed twice or a
     player spelt two ways doubles its events, as the dimensions define.
 
-    The match and team dimensions come from the listings and are broadcast
-    after a check of their size, so the club that plays a fifth of the matches
-    never concentrates in one join partition.  The player dimension grows
-    with the event feed; its join is left to adaptive execution, which
-    broadcasts it when small and splits skewed partitions otherwise.
+    All three dimensions are broadcast after a check of their size, so the wide
+    fact rows are not shuffled by player or team, and the club that plays a fifth
+    of the matches never concentrates in one join partition.
     """
     md = broadcast_if_small(match_dim.select(
         F.col("match_id").alias("md_match_id"), "match_date", "competition_name", "season_name",
         "home_team_id", "away_team_id", "home_score", "away_score"))
-    pd_ = player_dim.select(F.col("player_id").alias("pd_player_id"), "primary_position",
-                            "preferred_foot")
+    pd_ = broadcast_if_small(player_dim.select(F.col("player_id").alias("pd_player_id"), "primary_position",
+                                               "preferred_foot"))
     td = broadcast_if_small(team_dim.select(F.col("team_id").alias("td_team_id"), "team_name",
                                             "team_country"))
     out = facts.join(md, facts["match_id"] == md["md_match_id"], "left")
