@@ -218,3 +218,12 @@ def test_word_model_reads_the_header_of_each_file_once(spark, monkeypatch):
     numbers = np.array([5, -1, 5, 2 ** 62, 0, -1])
     assert all((own == wanted).all() for own, wanted in
                zip(language_model._distinct(numbers), np.unique(numbers, return_inverse=True)))
+
+
+def test_word_model_looks_up_repeated_runs_once(spark, monkeypatch):
+    model = fit_word_model(spark.createDataFrame([("a b c d",)] * 3, "text string"))
+    sought, place_in = [], language_model._place_in
+    monkeypatch.setattr(language_model, "_place_in", lambda *asked: sought.append(len(asked[-1])) or place_in(*asked))
+    words, ends = next(language_model._chunks(iter([["a b c d"] * 50])))
+    found = model.log_probabilities(model.numbers(words), ends).reshape(50, 5)
+    assert (found == found[0]).all() and sum(sought) == 5 + 4  # pairs, and the runs of three they begin

@@ -12,6 +12,7 @@ word of the vocabulary.  The longest context is two words.
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections import OrderedDict
@@ -109,16 +110,27 @@ def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _place_in(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in its own sorted stretch of `values`, or -1."""
     found = np.full(len(wanted), -1)
-    live = np.flatnonzero(low < high)
-    low, high, wanted = low[live], high[live], wanted[live]
+    asked = np.flatnonzero(low < high)
+    low, high, wanted = low[asked], high[asked] - 1, wanted[asked]
+    sought = np.minimum(wanted, np.iinfo(values.dtype).max).astype(values.dtype)
+    places, live = low.copy(), np.arange(len(asked))
     while len(live):
+        rest = np.flatnonzero(low < high)
+        if len(rest) < len(live):
+            places[live] = low
+            live, low, high, sought = live[rest], low[rest], high[rest], sought[rest]
         middle = (low + high) >> 1
-        value = values[middle].astype(np.int64)
-        same, less = value == wanted, value < wanted
-        found[live[same]] = middle[same]
+        less = values[middle] < sought
         low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-        rest = np.flatnonzero(~same & (low < high))
-        live, low, high, wanted = live[rest], low[rest], high[rest], wanted[rest]
+    same = values[places] == wanted
+    found[asked[same]] = places[same]
+    return found
+
+
+def _earlier(values: np.ndarray, ends: np.ndarray, first: int) -> np.ndarray:
+    """The value before each one in its text, and `first` for the first of each text."""
+    found = np.concatenate(([first], values[:-1]))
+    found[ends[:-1] + 1] = first
     return found
 
 
@@ -171,8 +183,9 @@ class WordModel:
             self._maps.move_to_end(name)
         else:
             path = os.path.join(self.folder, name + ".npy")
-            if name in self._layouts:  # reading a file's header takes longer than mapping it
-                mapped = np.memmap(path, mode="r", **self._layouts[name])
+            if name in self._layouts:  # reading a file's header takes longer than mapping it, and so does `np.memmap`
+                with open(path, "rb") as file:
+                    mapped = np.ndarray(buffer=mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), **self._layouts[name])
             else:
                 mapped = np.load(path, mmap_mode="r")
                 if isinstance(mapped, np.memmap):
@@ -195,37 +208,40 @@ class WordModel:
 
     def _followers(self, kind: str, contexts: np.ndarray, words: np.ndarray, starts: np.ndarray,
                    own_starts: np.ndarray, values: str | None = None) -> np.ndarray:
-        """The number of each word below its context (or its value in the array `values`), or -1 (or 0) where it is missing."""
+        """The number of each word below its context (or its value in the array `values`), or -1 (or 0) where it is missing.
+
+        The contexts rise, apart from those that are -1.
+        """
         found = np.full(len(contexts), 0 if values else -1)
-        order = np.flatnonzero((contexts >= 0) & (words >= 0))
-        order = order[_order(contexts[order])]
-        parts = np.searchsorted(starts, contexts[order], side="right") - 1
-        for part, own in _stretches(parts):
+        asked = np.flatnonzero((contexts >= 0) & (words >= 0))
+        contexts, words = contexts[asked], words[asked]
+        for part, own in _stretches(np.searchsorted(starts, contexts, side="right") - 1):
             if own_starts[part] == own_starts[part + 1]:
                 continue
-            at, ends = contexts[order[own]] - starts[part], self.array(f"{kind}-ends-{part}")
+            at, ends = contexts[own] - starts[part], self.array(f"{kind}-ends-{part}")
             low = np.where(at > 0, ends[np.maximum(at - 1, 0)], 0).astype(np.int64)
-            places = _place_in(self.array(f"{kind}-words-{part}"), low, ends[at].astype(np.int64), words[order[own]])
-            known = places >= 0
-            found[order[own][known]] = self.array(f"{values}-{part}")[places[known]] if values else places[known] + own_starts[part]
+            places = _place_in(self.array(f"{kind}-words-{part}"), low, ends[at].astype(np.int64), words[own])
+            known = np.flatnonzero(places >= 0)
+            places = places[known]
+            found[asked[own][known]] = self.array(f"{values}-{part}")[places] if values else places + own_starts[part]
         return found
 
     def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The number of each pair of words, or -1 where it or one of its words is unknown."""
+        """The number of each pair of words, or -1 where it or one of its words is unknown; first words rise."""
         return self._followers("pair", left, right, self.context_starts, self.pair_starts)
 
     def triple_counts(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """How often each word follows a pair."""
+        """How often each word follows a pair; pairs rise, apart from unknown ones."""
         return self._followers("triple", pairs, words, self.pair_starts, self.triple_starts, "triple-counts")
 
     def values(self, names: list[str], numbers: np.ndarray, starts: np.ndarray, filled: np.ndarray) -> np.ndarray:
-        """A row for each named array with its values at sorted numbers; 0 for -1 and in ranges where `filled` doesn't rise."""
+        """A row for each named array with its values at rising numbers; 0 for -1, wherever it stands, and in ranges where `filled` doesn't rise."""
         found = np.zeros((len(names), len(numbers)), dtype=np.int64)
-        first = int(np.searchsorted(numbers, 0))
-        for part, own in _stretches(np.searchsorted(starts, numbers[first:], side="right") - 1):
-            own = slice(own.start + first, own.stop + first)
+        known = np.flatnonzero(numbers >= 0)
+        numbers = numbers[known]
+        for part, own in _stretches(np.searchsorted(starts, numbers, side="right") - 1):
             for row, name in enumerate(names if filled[part] < filled[part + 1] else []):
-                found[row, own] = self.array(f"{name}-{part}")[numbers[own] - starts[part]]
+                found[row, known[own]] = self.array(f"{name}-{part}")[numbers[own] - starts[part]]
         return found
 
     def word_counts(self, numbers: np.ndarray) -> np.ndarray:
@@ -235,40 +251,48 @@ class WordModel:
 
     def before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The word before each one; the start of a text has the number after the last word."""
-        left = np.concatenate(([self.vocabulary], numbers[:-1]))
-        left[ends[:-1] + 1] = self.vocabulary
-        return left
-
-    def pairs_before(self, pairs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _earlier(numbers, ends, self.vocabulary)
+
+    def runs(self, numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The different words, where each word and the one before it stand among them, and the same words' pairs.
+
+        The start of a text is the last of the words.  The pairs are the numbers of the different pairs of neighbours, in the
+        order of their words, with -1 for an unknown one, and the place of each word's pair among them.
+        """
+        distinct, places = _distinct(np.append(numbers, self.vocabulary))
+        places, start = places[:-1], places[-1]
+        before = _earlier(places, ends, start)
+        neighbours, pairs = _distinct(before * len(distinct) + places)
+        left, right = np.divmod(neighbours, len(distinct))
+        return distinct, places, before, self.pair_numbers(distinct[left], distinct[right]), pairs
+
+    def pairs_before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The pair that ends before each word; -1 for the first word of a text."""
-        earlier = np.concatenate(([-1], pairs[:-1]))
-        earlier[ends[:-1] + 1] = -1
-        return earlier
+        *_, found, pairs = self.runs(numbers, ends)
+        return _earlier(found[pairs], ends, -1)
 
     def log_probabilities(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """log10 of each word's probability after the two words before it."""
         if not self.pairs:
             return np.full(len(numbers), -np.log10(self.vocabulary + 1))
         rights = lambda kind: [f"{kind}-rights-{number}" for number in (1, 2, 3)]
-        # Different words and pairs are looked up once; the start of a text comes last.
-        distinct, back = _distinct(np.append(numbers, self.vocabulary))
+        # Different words, pairs and runs of three are looked up once.
+        distinct, places, before, found, pairs = self.runs(numbers, ends)
         widths = self.values(["word-lefts"], distinct[:-1], self.starts, self.starts)[0]
-        alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / self.pairs + self.spare / (self.vocabulary + 1))[back[:-1]]
+        alone = ((widths - self.word_discounts[np.minimum(widths, 3)]) / self.pairs + self.spare / (self.vocabulary + 1))[places]
         seen, *follow = self.values(["word-middles", *rights("word")], distinct, self.context_starts, self.pair_starts)
-        before = np.concatenate((back[-1:], back[:-2]))
-        before[ends[:-1] + 1] = back[-1]
         seen, taken = seen[before], (self.pair_discounts[1:] @ np.stack(follow))[before]
-        pairs = self.pair_numbers(distinct[before], numbers)
-        distinct, back = _distinct(np.append(pairs, -1))
-        counts, times = self.values(["pair-widths", "pair-counts"], distinct, self.pair_starts, self.pair_starts)
-        follow = self.values(rights("pair"), distinct, self.pair_starts, self.triple_starts)
-        counts = counts[back[:-1]]
+        counts, times = self.values(["pair-widths", "pair-counts"], found, self.pair_starts, self.pair_starts)
+        follow = self.values(rights("pair"), found, self.pair_starts, self.triple_starts)
+        counts = counts[pairs]
         after_one = np.where(seen > 0, (counts - self.pair_discounts[np.minimum(counts, 3)] + taken * alone)
                              / np.maximum(seen, 1), alone)
-        before = np.concatenate((back[-1:], back[:-2]))
-        before[ends[:-1] + 1] = back[-1]
-        seen, taken = times[before], (self.triple_discounts[1:] @ follow)[before]
-        counts = self.triple_counts(distinct[before], numbers)
+        # The first word of a text has no pair before it: a place after the last pair, where nothing was seen.
+        earlier = _earlier(pairs, ends, len(found))
+        seen, taken = np.append(times, 0)[earlier], np.append(self.triple_discounts[1:] @ follow, 0.0)[earlier]
+        triples, back = _distinct(earlier * len(distinct) + places)
+        pair, word = np.divmod(triples, len(distinct))
+        counts = self.triple_counts(np.append(found, -1)[pair], distinct[word])[back]
         after_two = (counts - self.triple_discounts[np.minimum(counts, 3)] + taken * after_one) / np.maximum(seen, 1)
         return np.log10(np.where(seen > 0, after_two, after_one))
 
@@ -429,11 +453,8 @@ def _count_pairs(texts: DataFrame, model: WordModel) -> None:
 
 def _count_triples(texts: DataFrame, model: WordModel) -> None:
     """Count runs of three words, and the different words before each pair."""
-    def pairs_before(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return model.pairs_before(model.pair_numbers(model.before(numbers, ends), numbers), ends)
-
     ranges = 1 << model.bits
-    found = _count_runs(texts, model, "triple", model.pair_starts, pairs_before)
+    found = _count_runs(texts, model, "triple", model.pair_starts, model.pairs_before)
     model.triple_starts = _starts(found, "runs", ranges)
     if len(found):
         model.triple_discounts = discounts(np.sum(np.stack(found["times"]), axis=0))
